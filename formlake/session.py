@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,3 +60,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new, not yet existing folder under the checkpoint folder.
+
+    Round trips and snapshot checks write here; on a cluster the checkpoint
+    folder is shared storage, so every executor sees the same files.
+    """
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{base}/formlake-scratch/{name}-{uuid.uuid4().hex}"

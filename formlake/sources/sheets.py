@@ -148,3 +148,50 @@ def header_roles(cells: DataFrame, path: str, sheet: str, roles: dict[str, tuple
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def sheet_records(
+    cells: DataFrame,
+    path: str,
+    sheet: str,
+    names: dict[str, tuple[str, ...]],
+    folded: bool = False,
+) -> DataFrame:
+    """Data rows with the columns picked by header name.
+
+    ``names`` maps an output alias to the header names that select it
+    (compared as written, or trimmed and case folded with ``folded``); the
+    leftmost matching column wins. Each alias gives ``<alias>`` (value,
+    null when empty or absent) and ``<alias>_kind``. Every row below the
+    header with at least one cell is returned, with ``all_blank`` telling
+    whether all its cells are blank after trimming.
+    """
+    h = sheet_header(cells, path, sheet)
+    label = fold_label("column_name") if folded else F.col("column_name")
+    wanted = cells.sparkSession.createDataFrame(
+        [(alias, n) for alias, ns in names.items() for n in ns], "role string, _name string"
+    )
+    roles = (
+        h.withColumn("_name", label)
+        .join(F.broadcast(wanted), "_name")
+        .groupBy("role")
+        .agg(F.min_by("cell_col", "col_idx").alias("cell_col"))
+    )
+    sc = sheet_cells(cells, path, sheet).filter(F.col("cell_row") > 1)
+    # One row per selected column: a proven bound, broadcast to the cells.
+    tagged = sc.join(F.broadcast(roles), "cell_col", "left")
+    aggs = []
+    for alias in names:
+        hit = F.col("role") == alias
+        aggs.append(F.max(F.when(hit, present_value())).alias(alias))
+        aggs.append(F.max(F.when(hit, F.col("kind"))).alias(f"{alias}_kind"))
+    aggs.append(
+        F.bool_and(F.coalesce(strip_ws(F.col("value")) == F.lit(""), F.lit(True))).alias("all_blank")
+    )
+    aggs.append(F.count_distinct("cell_col").alias("n_cells"))
+    return (
+        tagged.groupBy("cell_row")
+        .agg(*aggs)
+        .withColumnRenamed("cell_row", "row_number")
+        .withColumn("row_number", F.col("row_number").cast("int"))
+    )
