@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formlake.session import ensure_checkpoint_dir
+from formlake.session import ensure_checkpoint_dir, materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -39,10 +39,8 @@ def running_totals(
     staged = df
     for name, expr in measures.items():
         staged = staged.withColumn(f"_m_{name}", expr)
-    staged = (
-        staged.repartitionByRange(_partitions(df), *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
+    staged = materialize(
+        staged.repartitionByRange(_partitions(df), *order).withColumn("_part", F.spark_partition_id())
     )
     w = Window.partitionBy("_part").orderBy(*order)
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -197,6 +197,37 @@ def analytic_orders(star: Star) -> DataFrame:
     )
 
 
+def resolvable_orders(silver: DataFrame) -> DataFrame:
+    """The analytic order view computed straight from Silver.
+
+    Every non-null label of Silver is in its dimension by construction and
+    every month key is in the time dimension, so joining the fact back to
+    the dimensions returns exactly the Silver orders whose four labels are
+    set, renamed. Indicators read this projection and skip five joins.
+    """
+    return silver.filter(
+        F.col("setor").isNotNull() & F.col("tipo").isNotNull()
+        & F.col("prestador_solicitado").isNotNull() & F.col("area_equipamento").isNotNull()
+    ).select(
+        "formulario_os",
+        "ano",
+        "mes_numero",
+        F.col("mes").alias("mes_nome"),
+        "setor",
+        "tipo",
+        "prestador_solicitado",
+        F.col("area_equipamento").alias("area_equipamento_original"),
+        "local",
+        "numero_controle",
+        "descricao_defeito",
+        "descricao_servico_realizado",
+        "pecas_equipamentos_necessarios",
+        "qtd",
+        "valor_unitario_brl",
+        "valor_total_brl",
+    )
+
+
 def silver_from_analytic(orders: DataFrame) -> DataFrame:
     """Map analytic orders back to Silver's 16 columns."""
     return orders.select(

@@ -27,7 +27,8 @@ def star(spark: SparkSession, root: str) -> warehouse.Star:
 
 
 def orders(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.analytic_orders(star(spark, root))
+    """Analytic orders for the indicators (equal to the star's joined view)."""
+    return warehouse.resolvable_orders(silver_rows(spark, root))
 
 
 def maintenance(spark: SparkSession, root: str) -> DataFrame:
@@ -64,7 +65,8 @@ def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analytic_orders(spark: SparkSession, root: str) -> DataFrame:
-    return orders(spark, root)
+    """The order fact joined to its five dimensions."""
+    return warehouse.analytic_orders(star(spark, root))
 
 
 # -- General indicators ----------------------------------------------------------
@@ -161,7 +163,7 @@ def apply_label_aliases(spark: SparkSession, root: str) -> DataFrame:
 def publish_maintenance_views(spark: SparkSession, root: str) -> list[str]:
     """Register the order-level views used by reports and dashboards."""
     views = {
-        "vw_os_analitica": orders(spark, root),
+        "vw_os_analitica": analytic_orders(spark, root),
         "vw_manutencao_os": maintenance(spark, root),
         "vw_manutencao_casos": tag_cases(spark, root),
         "vw_manutencao_natureza": tag_nature(spark, root),
