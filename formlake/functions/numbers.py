@@ -56,16 +56,17 @@ def within_tolerance(a, b, tol: Decimal = TOLERANCE) -> Column:
 def round_half_up_ratio(num, den, places: int = 2, out_type: str = "decimal(18,2)") -> Column:
     """``num / den`` rounded once, half away from zero, to ``places``.
 
-    Computed as ``(2|A| + |B|) div (2|B|)`` on exact decimals, where
-    ``A = num * 10^places``; null when ``den`` is zero or either side null.
-    The integer quotient is taken as ``(x - x % y) / y``: the remainder is
-    exact, and dividing an exact multiple leaves nothing to round.
+    Computed as ``(2|A| + |B|) div (2|B|)`` where ``A = num * 10^places``.
+    Both sides are read as ``decimal(30,8)`` (8 decimals, magnitudes below
+    10^22), so every product and sum stays within 38 digits and is exact;
+    the integer quotient is ``(x - x % y) / y``, an exact multiple, so
+    nothing is rounded before the final step. Null when ``den`` is zero.
     """
-    n = _col(num).cast("decimal(38,6)")
-    d = _col(den).cast("decimal(38,6)")
-    scaled = (n * F.lit(10**places).cast("decimal(20,0)")).cast("decimal(38,6)")
-    x = (F.abs(scaled) * F.lit(2) + F.abs(d)).cast("decimal(38,6)")
-    y = (F.abs(d) * F.lit(2)).cast("decimal(38,6)")
+    n = _col(num).cast("decimal(30,8)")
+    d = _col(den).cast("decimal(30,8)")
+    scale = F.lit(10**places).cast(f"decimal({places + 1},0)")
+    x = F.abs(n) * scale * F.lit(2).cast("decimal(1,0)") + F.abs(d)
+    y = F.abs(d) * F.lit(2).cast("decimal(1,0)")
     safe_y = F.when(y != 0, y)
     whole = ((x - x % safe_y) / safe_y).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -whole).otherwise(whole)
