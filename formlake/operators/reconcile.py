@@ -458,3 +458,34 @@ def match_rekeyed_records(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise(F.lit("ASSINATURA")).alias("evidencia"),
     )
     return pairs
+
+
+def compare_candidates(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """Two candidate tables compared by order code, tolerant of case and
+    spacing, numbers within half a cent. A repeated code is compared on its
+    greatest path. Keys on one side only are findings too."""
+    e = _pick_last(expected, "formulario", F.col("path"))
+    a = _pick_last(actual, "formulario", F.col("path"))
+    fields = [c for _, c, _, _ in SHARED_FIELDS if c != "formulario"]
+    ea = e.select("formulario", *[F.col(c).alias(f"e_{c}") for c in fields]).withColumn("_e", F.lit(True))
+    aa = a.select("formulario", *[F.col(c).alias(f"a_{c}") for c in fields]).withColumn("_a", F.lit(True))
+    j = ea.join(aa, "formulario", "full_outer")
+    none = F.lit(None).cast("string")
+    one_side = j.filter(F.col("_e").isNull() | F.col("_a").isNull()).select(
+        F.when(F.col("_a").isNull(), F.lit("AUSENTE_RELEITURA")).otherwise(F.lit("AUSENTE_EXTRACAO")).alias("rule"),
+        "formulario", none.alias("field"), none.alias("expected"), none.alias("actual"),
+    )
+    numeric = {c for _, c, _, n in SHARED_FIELDS if n}
+    entries = []
+    for c in fields:
+        x, y = F.col(f"e_{c}"), F.col(f"a_{c}")
+        if c in numeric:
+            eq = (x.isNull() & y.isNull()) | F.coalesce(F.abs(x - y) <= F.lit(TOLERANCE), F.lit(False))
+            xt, yt = decimal_text(x), decimal_text(y)
+        else:
+            eq = comparison_text(x) == comparison_text(y)
+            xt, yt = x.cast("string"), y.cast("string")
+        entries.append(F.struct(F.lit(c).alias("field"), xt.alias("expected"), yt.alias("actual"), eq.alias("eq")))
+    both = j.filter(F.col("_e") & F.col("_a")).select("formulario", F.inline(F.array(*entries)))
+    diffs = both.filter(~F.col("eq")).select(F.lit("CAMPO_DIVERGENTE").alias("rule"), "formulario", "field", "expected", "actual")
+    return one_side.unionByName(diffs)
