@@ -1,9 +1,17 @@
-"""DuckDB SQL stating what some queries return, used to test them.
-
-Each statement runs over the lake tables registered as views under their
-table names. They restate the rules independently of the Spark code.
-"""
+"""Query name to DuckDB SQL, for the queries plain SQL states exactly."""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from formlake.plans import sql_oracle as s
+
+ORACLE_SQL: dict[str, str] = {
+    "build_silver": s.BUILD_SILVER_SQL,
+    "build_gold": s.BUILD_GOLD_SQL,
+    "kpis_by_month": s.KPIS_BY_MONTH_SQL,
+    "kpis_by_type_sector": s.KPIS_BY_TYPE_SECTOR_SQL,
+    "maintenance_label_kpis": s.MAINTENANCE_LABEL_KPIS_SQL,
+    "maintenance_month_sector": s.MAINTENANCE_MONTH_SECTOR_SQL,
+    "tag_nature": s.TAG_NATURE_SQL,
+    "scan_lake_files": s.SCAN_LAKE_FILES_SQL,
+    "file_manifest": s.FILE_MANIFEST_SQL,
+}
