@@ -188,46 +188,44 @@ def _at(sheet: str, col: str, row: int) -> Column:
     return (F.col("sheet") == sheet) & (F.col("cell_col") == col) & (F.col("cell_row") == row)
 
 
-def extract_form_headers(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
-    """One row per readable landing workbook: the OSM sheet's fixed cells."""
+def form_summary(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
+    """One row per landing workbook from a single aggregation pass: error
+    flag, OSM presence and the fixed header cells of sheet OSM."""
     sheet = layout.FORM_SHEET
-    wanted = [layout.FORM_CODE_CELL] + list(layout.FORM_HEADER_CELLS.values())
-    is_wanted = F.lit(False)
-    for col, row in wanted:
-        is_wanted = is_wanted | _at(sheet, col, row)
-    relevant = cells.filter(under(prefix)).filter(
-        F.col("error").isNotNull() | (F.col("sheet") == sheet)
-    )
     value = present_value()
     fields = [
         F.max(F.when(_at(sheet, col, row), value)).alias(name)
         for name, (col, row) in layout.FORM_HEADER_CELLS.items()
     ]
     code_col, code_row = layout.FORM_CODE_CELL
-    agg = relevant.groupBy("path").agg(
-        F.bool_or(F.col("error").isNotNull()).alias("_err"),
-        F.bool_or(F.col("sheet") == sheet).alias("has_osm"),
-        F.max(F.when(_at(sheet, code_col, code_row), value)).alias("h2_raw"),
-        *fields,
-    )
-    # Workbooks with no OSM cell and no error still count: list every path.
-    paths = cells.filter(under(prefix)).select("path").distinct()
-    out = paths.join(agg, "path", "left")
-    return out.filter(~F.coalesce(F.col("_err"), F.lit(False))).select(
-        "path",
-        F.coalesce(F.col("has_osm"), F.lit(False)).alias("has_osm"),
-        "h2_raw",
-        order_code("h2_raw").alias("codigo"),
-        "prestador",
-        "defeito",
-        "equipamento",
-        "local",
-        "tipo",
-        "controle",
-        "servico",
+    return (
+        cells.filter(under(prefix))
+        .groupBy("path")
+        .agg(
+            F.bool_or(F.col("error").isNotNull()).alias("has_error"),
+            F.coalesce(F.bool_or(F.col("sheet") == sheet), F.lit(False)).alias("has_osm"),
+            F.max(F.when(_at(sheet, code_col, code_row), value)).alias("h2_raw"),
+            *fields,
+        )
+        .withColumn("codigo", order_code("h2_raw"))
     )
 
 
+HEADER_COLUMNS = (
+    "path", "has_osm", "h2_raw", "codigo", "prestador", "defeito", "equipamento", "local",
+    "tipo", "controle", "servico",
+)
+
+
+def headers_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.filter(~F.col("has_error")).select(*HEADER_COLUMNS)
+
+
+def extract_form_headers(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
+    """One row per readable landing workbook: the OSM sheet's fixed cells."""
+    return headers_from_summary(form_summary(cells, prefix))
+
+
 def extract_form_items(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
     """One row per (form, item row 36-60) with a non-empty A, B, H or J cell."""
     cols = layout.ITEM_COLUMNS
@@ -375,25 +373,18 @@ def item_failures(items: DataFrame) -> DataFrame:
     )
 
 
-def classify_forms(cells: DataFrame) -> DataFrame:
+def classify_forms(summary: DataFrame, items: DataFrame) -> DataFrame:
     """Strict extraction verdict for every eligible landing form.
 
-    Returns ``path, mes, reason, row`` with ``reason`` null for accepted forms.
+    Returns ``path, mes, codigo, reason, row`` with ``reason`` null for
+    accepted forms.
     """
-    paths = cells.filter(under(layout.LANDING_PREFIX)).select("path").distinct()
-    eligible = landing_forms(paths)
-    errors = (
-        cells.filter(under(layout.LANDING_PREFIX) & F.col("error").isNotNull())
-        .select("path")
-        .distinct()
-        .withColumn("_err", F.lit(True))
-    )
-    headers = extract_form_headers(cells).select("path", "has_osm", "codigo")
-    fails = item_failures(extract_form_items(cells))
-    j = eligible.join(errors, "path", "left").join(headers, "path", "left").join(fails, "path", "left")
+    eligible = landing_forms(summary.select("path"))
+    fails = item_failures(items)
+    j = eligible.join(summary.select("path", "has_error", "has_osm", "codigo"), "path").join(fails, "path", "left")
     reason = (
-        F.when(F.coalesce(F.col("_err"), F.lit(False)), F.lit("LEITURA"))
-        .when(~F.coalesce(F.col("has_osm"), F.lit(False)), F.lit("SEM_ABA_OSM"))
+        F.when(F.col("has_error"), F.lit("LEITURA"))
+        .when(~F.col("has_osm"), F.lit("SEM_ABA_OSM"))
         .when(F.col("codigo").isNull(), F.lit("SEM_CODIGO_H2"))
         .when(F.col("_fail").isNotNull(), F.col("_fail")["_reason"])
         .when(F.coalesce(F.col("_priced"), F.lit(0)) == 0, F.lit("SEM_ITEM"))
@@ -405,7 +396,9 @@ def classify_forms(cells: DataFrame) -> DataFrame:
 
 
 def reject_invalid_forms(cells: DataFrame) -> DataFrame:
-    return classify_forms(cells).filter(F.col("reason").isNotNull()).select("path", "reason", "row")
+    return classify_forms(form_summary(cells), extract_form_items(cells)).filter(
+        F.col("reason").isNotNull()
+    ).select("path", "reason", "row")
 
 
 CANDIDATE_COLUMNS = (
@@ -417,13 +410,18 @@ CANDIDATE_COLUMNS = (
 
 def extract_landing_orders(cells: DataFrame) -> DataFrame:
     """Candidate order table: one row per accepted landing form (strict)."""
-    verdicts = classify_forms(cells).filter(F.col("reason").isNull()).select(
+    summary = form_summary(cells)
+    items = extract_form_items(cells)
+    return candidates_from(summary, items, classify_forms(summary, items))
+
+
+def candidates_from(summary: DataFrame, items: DataFrame, verdicts: DataFrame) -> DataFrame:
+    accepted = verdicts.filter(F.col("reason").isNull()).select(
         "path", "mes", F.col("codigo").alias("formulario")
     )
-    headers = extract_form_headers(cells)
-    good = with_parsed_numbers(priced_items(extract_form_items(cells)))
-    orders = consolidate(verdicts, good)
-    return orders.join(headers, "path").select(
+    good = with_parsed_numbers(priced_items(items))
+    orders = consolidate(accepted, good)
+    return orders.join(summary.select(*HEADER_COLUMNS).drop("codigo"), "path").select(
         "path",
         "mes",
         "formulario",
@@ -443,10 +441,11 @@ def extract_landing_orders(cells: DataFrame) -> DataFrame:
 
 def extraction_lineage(cells: DataFrame) -> DataFrame:
     """For each accepted order: its file and the item rows it sums."""
-    verdicts = classify_forms(cells).filter(F.col("reason").isNull()).select(
+    items = extract_form_items(cells)
+    verdicts = classify_forms(form_summary(cells), items).filter(F.col("reason").isNull()).select(
         "path", F.col("codigo").alias("formulario")
     )
-    rows = priced_items(extract_form_items(cells)).groupBy("path").agg(
+    rows = priced_items(items).groupBy("path").agg(
         F.array_sort(F.collect_list("cell_row")).alias("item_rows")
     )
     return verdicts.join(rows, "path")
@@ -576,11 +575,11 @@ def compare_landing_to_legacy(scan: DataFrame, legacy: DataFrame) -> DataFrame:
 def extraction_summary(cells: DataFrame, scan: DataFrame) -> DataFrame:
     """Per month folder and for the year: accepted forms, value, multi-item
     forms, repeated codes, failed and ignored files."""
-    verdicts = classify_forms(cells)
-    accepted = extract_landing_orders(cells).select("path", "mes", "formulario", "valor_total")
-    items = (
-        priced_items(extract_form_items(cells)).groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    )
+    summary = form_summary(cells)
+    all_items = extract_form_items(cells)
+    verdicts = classify_forms(summary, all_items)
+    accepted = candidates_from(summary, all_items, verdicts).select("path", "mes", "formulario", "valor_total")
+    items = priced_items(all_items).groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
     acc = accepted.join(items, "path", "left")
     failed = verdicts.filter(F.col("reason").isNotNull()).select("path", "mes")
     ignored = scan.filter(
