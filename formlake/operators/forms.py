@@ -57,7 +57,8 @@ def file_stem(path="path") -> Column:
 
 def file_extension(path="path") -> Column:
     """Lower-case extension without the dot; empty when there is none."""
-    return F.lower(F.regexp_extract(file_name(path), r"\.([^./]*)$", 1))
+    name = file_name(path)
+    return F.when(F.instr(name, ".") > 0, F.lower(F.substring_index(name, ".", -1))).otherwise(F.lit(""))
 
 
 def top_folder(prefix: str, path="path") -> Column:
@@ -67,11 +68,28 @@ def top_folder(prefix: str, path="path") -> Column:
 
 
 def folder_month(folder) -> Column:
-    """Month 1-12 from a folder's first two characters, else null."""
+    """Month 1-12 from a folder's first two characters, else null.
+
+    Only string comparisons: this runs once per cell when the optimizer
+    pushes a path filter below a per-file grouping.
+    """
     f = F.col(folder) if isinstance(folder, str) else folder
     two = F.substring(f, 1, 2)
-    n = F.when(two.rlike(r"^[0-9]{2}$"), two.cast("int"))
-    return F.when(n.between(1, 12), n)
+    second = F.substring(two, 2, 1)
+    ok = (
+        (F.length(two) == 2) & (two >= F.lit("01")) & (two <= F.lit("12"))
+        & (second >= F.lit("0")) & (second <= F.lit("9"))
+    )
+    return F.when(ok, two.cast("int"))
+
+
+def path_month(prefix: str, path="path") -> Column:
+    """Month 1-12 of the top folder below ``prefix``, straight from the path
+    (the folder's first two characters follow the prefix), else null."""
+    p = F.col(path) if isinstance(path, str) else path
+    start = len(prefix) + 1
+    has_folder = F.locate("/", p, start) > 0
+    return F.when(has_folder, folder_month(F.substring(p, start, 2)))
 
 
 def folder_month_name(folder) -> Column:
@@ -114,7 +132,7 @@ def scan_lake_files(files: DataFrame, prefix: str = layout.LANDING_PREFIX) -> Da
 
 def assign_period(files: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
     folder = top_folder(prefix)
-    month = folder_month(folder)
+    month = path_month(prefix)
     return (
         files.select("path", folder.alias("folder"), month.alias("mes_numero"))
         .filter(under(prefix) & F.col("mes_numero").isNotNull())
@@ -189,26 +207,35 @@ def _at(sheet: str, col: str, row: int) -> Column:
 
 
 def form_summary(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
-    """One row per landing workbook from a single aggregation pass: error
-    flag, OSM presence and the fixed header cells of sheet OSM."""
+    """One row per landing workbook: error flag, OSM presence and the fixed
+    header cells of sheet OSM.
+
+    The flags are a hash aggregate of two booleans over every cell; the text
+    fields are aggregated only over the eight header cells, so the costly
+    string aggregate never sees the bulk of the table.
+    """
     sheet = layout.FORM_SHEET
+    landing = cells.filter(under(prefix))
+    flags = landing.groupBy("path").agg(
+        F.bool_or(F.col("error").isNotNull()).alias("has_error"),
+        F.coalesce(F.bool_or(F.col("sheet") == sheet), F.lit(False)).alias("has_osm"),
+    )
+    wanted = [layout.FORM_CODE_CELL] + list(layout.FORM_HEADER_CELLS.values())
+    is_wanted = F.lit(False)
+    for col, row in wanted:
+        is_wanted = is_wanted | ((F.col("cell_col") == col) & (F.col("cell_row") == row))
     value = present_value()
+    code_col, code_row = layout.FORM_CODE_CELL
     fields = [
         F.max(F.when(_at(sheet, col, row), value)).alias(name)
         for name, (col, row) in layout.FORM_HEADER_CELLS.items()
     ]
-    code_col, code_row = layout.FORM_CODE_CELL
-    return (
-        cells.filter(under(prefix))
+    header = (
+        landing.filter((F.col("sheet") == sheet) & is_wanted)
         .groupBy("path")
-        .agg(
-            F.bool_or(F.col("error").isNotNull()).alias("has_error"),
-            F.coalesce(F.bool_or(F.col("sheet") == sheet), F.lit(False)).alias("has_osm"),
-            F.max(F.when(_at(sheet, code_col, code_row), value)).alias("h2_raw"),
-            *fields,
-        )
-        .withColumn("codigo", order_code("h2_raw"))
+        .agg(F.max(F.when(_at(sheet, code_col, code_row), value)).alias("h2_raw"), *fields)
     )
+    return flags.join(header, "path", "left").withColumn("codigo", order_code("h2_raw"))
 
 
 HEADER_COLUMNS = (
@@ -350,8 +377,7 @@ def consolidate_items(headers: DataFrame, items: DataFrame) -> DataFrame:
 def landing_forms(files_scope: DataFrame) -> DataFrame:
     """Paths eligible for extraction: month folder, workbook extension, not
     a lock file. ``files_scope`` holds one row per path."""
-    folder = top_folder(layout.LANDING_PREFIX)
-    month = folder_month(folder)
+    month = path_month(layout.LANDING_PREFIX)
     return files_scope.filter(
         under(layout.LANDING_PREFIX) & month.isNotNull() & is_workbook() & ~is_temporary()
     ).select("path", month_name(month).alias("mes"))
