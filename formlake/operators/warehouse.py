@@ -80,7 +80,12 @@ def build_time_dimension(silver: DataFrame) -> DataFrame:
 
 
 def time_dimension(silver: DataFrame) -> DataFrame:
-    return build_time_dimension(silver).drop("names")
+    """The month dimension; empty when any key has two month names, since
+    such a dimension must not be published (the conflict is reported by
+    the month-name dependency check)."""
+    dim = build_time_dimension(silver)
+    conflicts = dim.agg(F.count_if(F.size("names") > 1)).scalar()
+    return dim.filter(conflicts == 0).drop("names")
 
 
 def build_label_dimensions(silver: DataFrame) -> DataFrame:
