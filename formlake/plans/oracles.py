@@ -14,4 +14,6 @@ ORACLE_SQL: dict[str, str] = {
     "tag_nature": s.TAG_NATURE_SQL,
     "scan_lake_files": s.SCAN_LAKE_FILES_SQL,
     "file_manifest": s.FILE_MANIFEST_SQL,
+    "reject_invalid_forms": s.REJECT_INVALID_FORMS_SQL,
+    "extract_landing_orders": s.EXTRACT_LANDING_ORDERS_SQL,
 }

@@ -196,3 +196,93 @@ FROM f WHERE lower(regexp_extract(name, '\\.([^./]*)$', 1)) IN ('xlsx', 'xlsm')"
 FILE_MANIFEST_SQL = """
 SELECT path, length AS bytes, sha256(content) AS sha256, (length > 0 AND length < 104857600) AS accepted
 FROM lake_files WHERE NOT starts_with(regexp_extract(path, '[^/]*$'), '~$')"""
+
+
+def _parse_sql(x: str) -> str:
+    t = f"replace({trim_sql(x)}, ',', '.')"
+    return f"CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DECIMAL(20,8)) END"
+
+
+def _forms_cte() -> str:
+    n = len(layout.LANDING_PREFIX)
+    fields = ",\n    ".join(
+        f"max(CASE WHEN sheet = 'OSM' AND cell_col = '{c}' AND cell_row = {r} AND coalesce(kind, '') <> 'empty' THEN value END) AS {name}"
+        for name, (c, r) in layout.FORM_HEADER_CELLS.items()
+    )
+    return f"""
+land AS (SELECT * FROM workbook_cells WHERE starts_with(path, {_lit(layout.LANDING_PREFIX)})),
+paths AS (
+  SELECT path,
+    bool_or(error IS NOT NULL) AS has_error,
+    coalesce(bool_or(sheet = 'OSM'), false) AS has_osm,
+    max(CASE WHEN sheet = 'OSM' AND cell_col = 'H' AND cell_row = 2 AND coalesce(kind, '') <> 'empty' THEN value END) AS h2,
+    {fields}
+  FROM land GROUP BY path
+),
+elig AS (
+  SELECT *, CAST(substr(path, {n + 1}, 2) AS INT) AS month_n,
+         CASE WHEN regexp_matches(h2, '(?i)OSM\\.MQ/EQ-(\\d+)F2')
+              THEN 'OSM.MQ/EQ-' || regexp_extract(h2, '(?i)OSM\\.MQ/EQ-(\\d+)F2', 1) || 'F2' END AS codigo
+  FROM paths
+  WHERE strpos(substr(path, {n + 1}), '/') > 0
+    AND regexp_full_match(substr(path, {n + 1}, 2), '[0-9]{{2}}')
+    AND CAST(substr(path, {n + 1}, 2) AS INT) BETWEEN 1 AND 12
+    AND lower(regexp_extract(regexp_extract(path, '[^/]*$'), '\\.([^.]*)$', 1)) IN ('xlsx', 'xlsm')
+    AND NOT starts_with(regexp_extract(path, '[^/]*$'), '~$')
+),
+cellv AS (
+  SELECT path, cell_row, cell_col, kind, CASE WHEN coalesce(kind, '') <> 'empty' THEN value END AS v
+  FROM land WHERE sheet = 'OSM' AND cell_row BETWEEN 36 AND 60 AND cell_col IN ('A', 'B', 'H', 'J')
+),
+items AS (
+  SELECT path, cell_row,
+    max(CASE WHEN cell_col = 'A' THEN v END) AS qa, max(CASE WHEN cell_col = 'B' THEN v END) AS part,
+    max(CASE WHEN cell_col = 'H' THEN v END) AS uh, max(CASE WHEN cell_col = 'J' THEN v END) AS tj,
+    max(CASE WHEN cell_col = 'J' THEN kind END) AS kj
+  FROM cellv GROUP BY path, cell_row
+),
+priced AS (
+  SELECT *, {_parse_sql('qa')} AS q, {_parse_sql('uh')} AS u, {_parse_sql('tj')} AS t
+  FROM items WHERE tj IS NOT NULL AND NOT (coalesce(kj = 'number', false) AND TRY_CAST(tj AS DECIMAL(38,18)) = 0)
+),
+fails AS (
+  SELECT path, arg_min(CASE WHEN q IS NULL OR u IS NULL OR t IS NULL THEN 'NUMERO_INVALIDO' ELSE 'PRODUTO_DIVERGENTE' END, cell_row) AS why,
+         min(cell_row) AS row
+  FROM priced WHERE q IS NULL OR u IS NULL OR t IS NULL OR abs(q * u - t) > 0.005 GROUP BY path
+),
+counted AS (SELECT path, count(*) AS n FROM priced GROUP BY path),
+verdict AS (
+  SELECT e.*, CASE
+      WHEN e.has_error THEN 'LEITURA'
+      WHEN NOT e.has_osm THEN 'SEM_ABA_OSM'
+      WHEN e.codigo IS NULL THEN 'SEM_CODIGO_H2'
+      WHEN f.why IS NOT NULL THEN f.why
+      WHEN coalesce(c.n, 0) = 0 THEN 'SEM_ITEM' END AS reason,
+    f.row AS fail_row
+  FROM elig e LEFT JOIN fails f USING (path) LEFT JOIN counted c USING (path)
+)"""
+
+
+FORMS_CTE = _forms_cte()
+
+REJECT_INVALID_FORMS_SQL = f"""WITH {FORMS_CTE}
+SELECT path, reason, CAST(CASE WHEN reason IN ('NUMERO_INVALIDO', 'PRODUTO_DIVERGENTE') THEN fail_row END AS INT) AS row
+FROM verdict WHERE reason IS NOT NULL"""
+
+EXTRACT_LANDING_ORDERS_SQL = f"""WITH {FORMS_CTE},
+acc AS (SELECT * FROM verdict WHERE reason IS NULL),
+per AS (
+  SELECT path, count(*) AS n, sum(t) AS total,
+         string_agg(coalesce(nullif(part, ''), 'ITEM LINHA ' || cell_row), ' | ' ORDER BY cell_row) AS parts,
+         arg_min(part, cell_row) AS part1, arg_min(q, cell_row) AS q1, arg_min(u, cell_row) AS u1
+  FROM priced GROUP BY path
+)
+SELECT a.path, {_list(MONTHS)}[a.month_n] AS mes, a.codigo AS formulario,
+       a.prestador AS prestador_solicitado, a.tipo, a.controle AS numero_controle,
+       a.defeito AS descricao_defeito, a.equipamento AS area_equipamento, a.local,
+       a.servico AS descricao_servico_realizado,
+       CASE WHEN p.n = 1 THEN p.part1 ELSE p.parts END AS pecas_equipamentos_necessarios,
+       CAST(CASE WHEN p.n = 1 THEN p.q1 END AS DECIMAL(20,6)) AS qtd,
+       CAST(CASE WHEN p.n = 1 THEN p.u1 END AS DECIMAL(20,6)) AS valor_unit,
+       CAST(p.total AS DECIMAL(20,6)) AS valor_total
+FROM acc a JOIN per p USING (path)"""
