@@ -16,4 +16,7 @@ ORACLE_SQL: dict[str, str] = {
     "file_manifest": s.FILE_MANIFEST_SQL,
     "reject_invalid_forms": s.REJECT_INVALID_FORMS_SQL,
     "extract_landing_orders": s.EXTRACT_LANDING_ORDERS_SQL,
+    "pareto_labels": s.PARETO_LABELS_SQL,
+    "maintenance_nature_kpis": s.MAINTENANCE_NATURE_KPIS_SQL,
+    "case_coverage": s.CASE_COVERAGE_SQL,
 }

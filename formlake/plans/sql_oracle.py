@@ -286,3 +286,57 @@ SELECT a.path, {_list(MONTHS)}[a.month_n] AS mes, a.codigo AS formulario,
        CAST(CASE WHEN p.n = 1 THEN p.u1 END AS DECIMAL(20,6)) AS valor_unit,
        CAST(p.total AS DECIMAL(20,6)) AS valor_total
 FROM acc a JOIN per p USING (path)"""
+
+
+PARETO_LABELS_SQL = f"""WITH {ORDERS_CTE},
+g AS (SELECT setor, area_equipamento_original, count(*) AS n, sum(valor_total_brl) AS v FROM maint GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER w AS pos, sum(v) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acc
+  FROM g WINDOW w AS (ORDER BY v DESC, setor, area_equipamento_original)
+)
+SELECT pos AS posicao, setor, area_equipamento_original, n AS os_registradas,
+       CAST(v AS DECIMAL(28,2)) AS valor_registrado_brl,
+       {_half_up('100 * acc', '(SELECT sum(v) FROM g)', out='DECIMAL(9,2)')} AS valor_acumulado_pct
+FROM r"""
+
+MAINTENANCE_NATURE_KPIS_SQL = f"""WITH {ORDERS_CTE},
+tags AS (
+  SELECT {trim_sql('formulario_os')} AS k, tag, tagged_at,
+         coalesce(nullif(list_position({_list(layout.NATURES)}, tag), 0), 99) AS pr
+  FROM order_tags WHERE tag_kind = 'natureza'
+),
+pick AS (SELECT k, arg_max(tag, (tagged_at, -pr)) AS tag FROM tags GROUP BY k),
+nat AS (
+  SELECT m.setor, m.valor_total_brl, coalesce(p.tag, 'NAO_AVALIADA') AS c
+  FROM maint m LEFT JOIN pick p ON p.k = m.formulario_os
+),
+agg AS (
+  SELECT coalesce(setor, 'TODOS_OS_SETORES') AS setor_analise, count(*) AS os_total,
+         CAST(coalesce(sum(valor_total_brl), 0) AS DECIMAL(28,2)) AS valor_total_brl,
+         count(*) FILTER (WHERE c = 'CORRETIVA_CONFIRMADA') AS os_corretivas_confirmadas,
+         CAST(coalesce(sum(valor_total_brl) FILTER (WHERE c = 'CORRETIVA_CONFIRMADA'), 0) AS DECIMAL(28,2)) AS valor_corretivas_brl,
+         count(*) FILTER (WHERE c = 'PREVENTIVA_CONFIRMADA') AS os_preventivas_confirmadas,
+         CAST(coalesce(sum(valor_total_brl) FILTER (WHERE c = 'PREVENTIVA_CONFIRMADA'), 0) AS DECIMAL(28,2)) AS valor_preventivas_brl,
+         count(*) FILTER (WHERE c = 'PREVENTIVA_PROVAVEL_NAO_CONFIRMADA') AS os_preventivas_provaveis,
+         count(*) FILTER (WHERE c = 'NAO_AVALIADA') AS os_nao_avaliadas
+  FROM nat GROUP BY GROUPING SETS ((setor), ())
+)
+SELECT *, os_corretivas_confirmadas + os_preventivas_confirmadas AS os_natureza_confirmada,
+       {_half_up('100 * os_corretivas_confirmadas', 'os_corretivas_confirmadas + os_preventivas_confirmadas', out='DECIMAL(6,2)')}
+         AS pct_corretivas_entre_confirmadas
+FROM agg"""
+
+CASE_COVERAGE_SQL = f"""WITH {ORDERS_CTE},
+tags AS (
+  SELECT {trim_sql('formulario_os')} AS k, tag, tagged_at,
+         coalesce(nullif(list_position({_list(layout.CASES)}, tag), 0), 99) AS pr
+  FROM order_tags WHERE tag_kind = 'caso'
+),
+pick AS (SELECT k, arg_max(tag, (tagged_at, -pr)) AS tag FROM tags GROUP BY k),
+c AS (SELECT m.formulario_os, m.valor_total_brl, coalesce(p.tag, 'SEM_VINCULO_DOCUMENTADO') AS caso
+      FROM maint m LEFT JOIN pick p ON p.k = m.formulario_os)
+SELECT count(*) AS os_registradas, count(DISTINCT formulario_os) AS formularios_distintos,
+       CAST(sum(valor_total_brl) AS DECIMAL(28,2)) AS valor_registrado_brl,
+       count(*) FILTER (WHERE caso <> 'SEM_VINCULO_DOCUMENTADO') AS os_com_caso,
+       CAST(coalesce(sum(valor_total_brl) FILTER (WHERE caso <> 'SEM_VINCULO_DOCUMENTADO'), 0) AS DECIMAL(28,2)) AS valor_com_caso
+FROM c"""
