@@ -8,12 +8,13 @@ findings, so every difference of every row comes out of one pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formlake import layout
 from formlake.functions.numbers import TOLERANCE, parse_number, percent
 from formlake.functions.text import casefold, comparison_text, strip_ws
+from formlake.operators.ordering import running_totals
 from formlake.operators.silver import SILVER_COLUMNS
 from formlake.operators.warehouse import LABEL_DIMENSIONS, Star, silver_from_analytic
 
@@ -423,6 +424,17 @@ def version_bridge(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def number_within(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
+    """Number rows 1, 2, ... within each ``group`` in ``order`` (``_n``).
+
+    A global distributed ranking over (group, order) minus the group's first
+    position: a crowded group is spread over many tasks instead of one.
+    """
+    ranked = running_totals(df, [F.col(group).asc(), *order], position="_pos")
+    firsts = ranked.groupBy(group).agg(F.min("_pos").alias("_first"))
+    return ranked.join(firsts, group).withColumn("_n", F.col("_pos") - F.col("_first") + 1).drop("_pos", "_first")
+
+
 def match_rekeyed_records(old: DataFrame, new: DataFrame) -> DataFrame:
     """Propose links for earlier records whose key does not find the same
     order now (missing, null or other value) to current orders absent from
@@ -448,10 +460,8 @@ def match_rekeyed_records(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("formulario_os").alias("formulario_revisao"), sig_new.alias("_sig"),
         F.col("valor_total_brl").alias("valor_revisao"),
     )
-    wo = Window.partitionBy("_sig").orderBy(F.col("valor_original").desc(), "linha")
-    wn = Window.partitionBy("_sig").orderBy(F.col("valor_revisao").desc(), "formulario_revisao")
-    o = unmatched_old.withColumn("_n", F.row_number().over(wo))
-    n = unmatched_new.withColumn("_n", F.row_number().over(wn))
+    o = number_within(unmatched_old, "_sig", [F.col("valor_original").desc(), F.col("linha").asc()])
+    n = number_within(unmatched_new, "_sig", [F.col("valor_revisao").desc(), F.col("formulario_revisao").asc()])
     pairs = o.join(n, ["_sig", "_n"]).select(
         "linha", "formulario_original", "formulario_revisao", "valor_original", "valor_revisao",
         F.when(F.col("valor_original") == F.col("valor_revisao"), F.lit("ASSINATURA_E_VALOR"))
