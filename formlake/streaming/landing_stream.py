@@ -12,6 +12,8 @@ resumes without loss or duplication.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ def cells_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> Da
 
 def upsert_batch(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        orders = extract_landing_orders(batch).withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        orders.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
+        orders = extract_landing_orders(batch)
+        folder = f"{output.rstrip('/')}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        orders.write.mode("errorifexists").parquet(folder)
 
     return write
 
@@ -54,5 +57,6 @@ def start(spark: SparkSession, root: str, output: str, checkpoint: str):
 def current_orders(spark: SparkSession, output: str) -> DataFrame:
     """The candidate table as of the latest batch of each path."""
     rows = spark.read.parquet(output)
-    w = Window.partitionBy("path").orderBy(F.col("batch").desc())
+    # Rows per path: one per batch attempt that saw the file, a small number.
+    w = Window.partitionBy("path").orderBy(F.col("batch").desc(), F.col("attempt").asc())
     return rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).select(*CANDIDATE_COLUMNS)
