@@ -102,7 +102,7 @@ def collect_findings_gate(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
-def _candidate_header_ok(cells: DataFrame) -> DataFrame:
+def candidate_header_ok(cells: DataFrame) -> DataFrame:
     """One row, ``ok``: the classified header is the candidate header with
     ``setor`` added exactly once."""
     want = F.array(*[F.lit(n) for n in layout.CANDIDATE_HEADER])
@@ -117,7 +117,7 @@ def _candidate_header_ok(cells: DataFrame) -> DataFrame:
 def validate_sector_classification(spark: SparkSession, root: str) -> DataFrame:
     c = lake.cells(spark, root)
     return reconcile.validate_sector_classification(
-        forms.extract_landing_orders(c), quality.classified_records(c), _candidate_header_ok(c)
+        forms.extract_landing_orders(c), quality.classified_records(c), candidate_header_ok(c)
     )
 
 

@@ -141,12 +141,18 @@ def run_forms_to_gold(spark: SparkSession, root: str, out_root: str | None = Non
             "sha256_gerado": snapshots.rows_digest(stored).collect()[0]["digest"],
         }
 
+    def stored_candidate() -> DataFrame:
+        # Later stages read the snapshot the extraction stage wrote.
+        return spark.read.parquet(f"{out_root}/candidate/{run_id}")
+
     def audit():
-        n = reconcile.compare_candidates(forms.extract_landing_orders(c), lenient_candidates(c)).count()
+        n = reconcile.compare_candidates(stored_candidate(), lenient_candidates(c)).count()
         return (layout.PASSED if n == 0 else layout.FAILED), {"divergencias": n}
 
     def sector_check():
-        n = checks.validate_sector_classification(spark, root).count()
+        n = reconcile.validate_sector_classification(
+            stored_candidate(), quality.classified_records(c), checks.candidate_header_ok(c)
+        ).count()
         return (layout.PASSED if n == 0 else layout.FAILED), {"divergencias": n}
 
     def silver():
