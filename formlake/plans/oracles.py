@@ -19,4 +19,6 @@ ORACLE_SQL: dict[str, str] = {
     "pareto_labels": s.PARETO_LABELS_SQL,
     "maintenance_nature_kpis": s.MAINTENANCE_NATURE_KPIS_SQL,
     "case_coverage": s.CASE_COVERAGE_SQL,
+    "check_filename_code": s.CHECK_FILENAME_CODE_SQL,
+    "landing_inventory": s.LANDING_INVENTORY_SQL,
 }

@@ -41,11 +41,6 @@ def _list(values) -> str:
     return "[" + ", ".join(_lit(v) for v in values) + "]"
 
 
-def _bad(x: str) -> str:
-    """True when a numeric cell is present but not an exact number."""
-    return f"({x} IS NOT NULL AND {x} <> '' AND {{exact}} IS NULL)"
-
-
 def _silver_cte() -> str:
     cols = "ABCDEFGHIJKLMN"
     picks = ",\n    ".join(f"max(CASE WHEN cell_col = '{c}' THEN v END) AS {c.lower()}" for c in cols)
@@ -340,3 +335,49 @@ SELECT count(*) AS os_registradas, count(DISTINCT formulario_os) AS formularios_
        count(*) FILTER (WHERE caso <> 'SEM_VINCULO_DOCUMENTADO') AS os_com_caso,
        CAST(coalesce(sum(valor_total_brl) FILTER (WHERE caso <> 'SEM_VINCULO_DOCUMENTADO'), 0) AS DECIMAL(28,2)) AS valor_com_caso
 FROM c"""
+
+
+CHECK_FILENAME_CODE_SQL = f"""WITH {FORMS_CTE},
+coded AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS name,
+         regexp_extract(h2, '(?i)OSM\\.MQ/EQ-(\\d+)F2', 1) AS h2_digits
+  FROM paths WHERE NOT has_error AND has_osm AND regexp_matches(h2, '(?i)OSM\\.MQ/EQ-(\\d+)F2')
+),
+named AS (
+  SELECT path, h2_digits,
+         regexp_matches(name, '(?i)OSMMQEQ\\s*[-_. ]?\\s*(\\d+)\\s*F\\s*(\\d+)') AS loose,
+         CASE WHEN regexp_matches(name, '(?i)OSMMQEQ(\\d+)F2') THEN regexp_extract(name, '(?i)OSMMQEQ(\\d+)F2', 1) END AS name_digits
+  FROM coded
+)
+SELECT path,
+       CASE WHEN NOT loose THEN 'SEM_CODIGO_NOME'
+            WHEN name_digits IS NOT NULL AND name_digits <> h2_digits THEN 'CODIGO_DIVERGENTE' END AS rule,
+       name_digits, h2_digits
+FROM named
+WHERE NOT loose OR (name_digits IS NOT NULL AND name_digits <> h2_digits)"""
+
+LANDING_INVENTORY_SQL = f"""WITH scan AS ({SCAN_LAKE_FILES_SQL}),
+legacy_cells AS (
+  SELECT cell_row, value FROM workbook_cells
+  WHERE path = {_lit(layout.LEGACY_PATH)} AND sheet = {_lit(layout.LEGACY_SHEET)} AND cell_row > 1
+),
+legacy AS (
+  SELECT count(*) AS n FROM (
+    SELECT cell_row FROM legacy_cells GROUP BY cell_row
+    HAVING bool_or(coalesce({trim_sql('value')} <> '', false))
+  )
+),
+g AS (
+  SELECT folder,
+         count(*) FILTER (WHERE file_class = 'valid' AND extension = 'xlsx') AS xlsx,
+         count(*) FILTER (WHERE file_class = 'valid' AND extension = 'xlsm') AS xlsm,
+         count(*) FILTER (WHERE file_class = 'temporary') AS temporary,
+         count(*) FILTER (WHERE file_class = 'invalid') AS invalid,
+         grouping(folder) AS total_row
+  FROM scan WHERE folder IS NOT NULL
+  GROUP BY ROLLUP (folder)
+)
+SELECT folder, xlsx, xlsm, xlsx + xlsm AS total_valid, temporary, invalid,
+       CASE WHEN total_row = 1 THEN (SELECT n FROM legacy) END AS legacy_rows,
+       CASE WHEN total_row = 1 THEN xlsx + xlsm - (SELECT n FROM legacy) END AS difference
+FROM g"""
