@@ -261,3 +261,9 @@ def publish_star(silver: DataFrame, target: str, run_id: str) -> DataFrame:
         "linhas_fato": spark.read.parquet(f"{target}/fato_os").count(),
     })
     return spark.createDataFrame(outcome, "table string, outcome string")
+
+
+def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the star built from Silver into a new, empty target folder."""
+    target = scratch_folder(spark, "warehouse")
+    return publish_star(reports.silver_rows(spark, root), target, "run")

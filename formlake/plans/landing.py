@@ -83,3 +83,8 @@ def compare_landing_to_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 def extraction_summary(spark: SparkSession, root: str) -> DataFrame:
     return forms.extraction_summary(lake.cells(spark, root), _scan(spark, root))
+
+
+def extraction_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """For each accepted order: its form file and the item rows it sums."""
+    return forms.extraction_lineage(lake.cells(spark, root))

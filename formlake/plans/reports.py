@@ -173,3 +173,11 @@ def publish_maintenance_views(spark: SparkSession, root: str) -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return sorted(views)
+
+
+def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Classified rows kept out of Silver, with the first rule broken and
+    all rules, for the team to fix at the source."""
+    cells = lake.cells(spark, root)
+    cand = silver_ops.typed_candidates(silver_ops.classified_rows(cells))
+    return silver_ops.quarantine_from_candidates(cand)
