@@ -21,4 +21,6 @@ ORACLE_SQL: dict[str, str] = {
     "case_coverage": s.CASE_COVERAGE_SQL,
     "check_filename_code": s.CHECK_FILENAME_CODE_SQL,
     "landing_inventory": s.LANDING_INVENTORY_SQL,
+    "silver_summary": s.SILVER_SUMMARY_SQL,
+    "dense_month_sector": s.DENSE_MONTH_SECTOR_SQL,
 }

@@ -381,3 +381,21 @@ SELECT folder, xlsx, xlsm, xlsx + xlsm AS total_valid, temporary, invalid,
        CASE WHEN total_row = 1 THEN (SELECT n FROM legacy) END AS legacy_rows,
        CASE WHEN total_row = 1 THEN xlsx + xlsm - (SELECT n FROM legacy) END AS difference
 FROM g"""
+
+
+SILVER_SUMMARY_SQL = f"""WITH {SILVER_CTE}
+SELECT CASE WHEN grouping(setor) = 0 THEN 'setor' WHEN grouping(mes) = 0 THEN 'mes' ELSE 'total' END AS grain,
+       coalesce(CASE WHEN grouping(setor) = 0 THEN setor END, CASE WHEN grouping(mes) = 0 THEN mes END) AS value,
+       count(*) AS rows, count(DISTINCT formulario_os) AS distinct_keys,
+       CAST(sum(valor_total_brl) AS DECIMAL(28,2)) AS valor_total_brl
+FROM silver GROUP BY GROUPING SETS ((setor), (mes), ())"""
+
+DENSE_MONTH_SECTOR_SQL = f"""WITH {ORDERS_CTE},
+grid AS (
+  SELECT CAST(2022 AS SMALLINT) AS ano, CAST(m AS TINYINT) AS mes_numero, {_list(MONTHS)}[m] AS mes_nome, s AS setor
+  FROM range(1, 13) t(m), (SELECT unnest({_list(layout.SECTORS)}) AS s)
+),
+agg AS (SELECT mes_numero, setor, count(*) AS n, sum(valor_total_brl) AS v FROM maint WHERE ano = 2022 GROUP BY ALL)
+SELECT g.ano, g.mes_numero, g.mes_nome, g.setor, coalesce(a.n, 0) AS os_registradas,
+       CAST(coalesce(a.v, 0) AS DECIMAL(28,2)) AS valor_registrado_brl
+FROM grid g LEFT JOIN agg a ON a.mes_numero = g.mes_numero AND a.setor = g.setor"""

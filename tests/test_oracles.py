@@ -6,7 +6,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from formlake.plans import audits, landing, reports
+from formlake.plans import audits, checks, landing, reports
 from formlake.plans.oracles import ORACLE_SQL
 
 QUERIES = {
@@ -26,6 +26,8 @@ QUERIES = {
     "case_coverage": reports.case_coverage,
     "check_filename_code": landing.check_filename_code,
     "landing_inventory": landing.landing_inventory,
+    "silver_summary": checks.silver_summary,
+    "dense_month_sector": reports.dense_month_sector,
 }
 TABLES = ("workbook_cells", "lake_files", "order_tags")
 
