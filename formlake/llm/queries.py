@@ -6,17 +6,19 @@ whole table and returns one row for each document, page or result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake.llm.common import fold_of, sample_labelled, table
+from formlake.llm.decontamination import judge_contamination
 from formlake.llm.language_id import fit_languages, identify_languages
 from formlake.llm.line_dedup import dedupe_lines
 from formlake.llm.quality_classifier import fit_quality, text_statistics
 from formlake.llm.source_mixing import plan_mixture
 from formlake.llm.token_counts import count_tokens
 from formlake.llm.toxicity import fit_toxicity, score_toxicity
-from formlake.session import materialize
+from formlake.llm.web_archives import PAGE, read_archives, write_archives
+from formlake.session import materialize, scratch_folder
 
 #: Labelled documents that the quality classifier is fitted on at most.
 QUALITY_SAMPLE = 50_000
@@ -70,3 +72,35 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(statistics, sample_labelled(table(spark, folder, "labels"), "doc_id", "quality", QUALITY_SAMPLE))
     scored = held_out(statistics.select(F.col("row_id").alias("doc_id"), model.score(F.col("statistics")).alias("score")))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's share of words that come from benchmark items."""
+    judged = judge_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return judged.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def page_number(uri: str) -> Column:
+    found = F.regexp_extract(uri, f"{PAGE}(-?[0-9]+)", 1)
+    return F.when(found != "", found.cast("long"))
+
+
+def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its record in the written archives tells it."""
+    path = scratch_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), path)
+    records = read_archives(spark, path)
+    return records.select(
+        page_number("record_id").alias("page_id"),
+        F.col("bytes").alias("payload_bytes"),
+        F.col("digest").alias("payload_digest"),
+        F.col("kind").alias("record_type"),
+        page_number("refers_to").alias("refers_to"),
+    )
