@@ -13,6 +13,7 @@ from formlake.llm.common import fold_of, sample_labelled, table
 from formlake.llm.decontamination import judge_contamination
 from formlake.llm.language_id import fit_languages, identify_languages
 from formlake.llm.line_dedup import dedupe_lines
+from formlake.llm.nearest_vectors import nearest_vectors
 from formlake.llm.quality_classifier import fit_quality, text_statistics
 from formlake.llm.source_mixing import plan_mixture
 from formlake.llm.token_counts import count_tokens
@@ -104,3 +105,8 @@ def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.col("kind").alias("record_type"),
         page_number("refers_to").alias("refers_to"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return nearest_vectors(table(spark, folder, "embeddings"))
