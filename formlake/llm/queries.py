@@ -13,6 +13,7 @@ from formlake.llm.common import fold_of, sample_labelled, table
 from formlake.llm.decontamination import judge_contamination
 from formlake.llm.language_id import fit_languages, identify_languages
 from formlake.llm.line_dedup import dedupe_lines
+from formlake.llm.near_duplicates import near_duplicates
 from formlake.llm.nearest_vectors import nearest_vectors
 from formlake.llm.quality_classifier import fit_quality, text_statistics
 from formlake.llm.source_mixing import plan_mixture
@@ -110,3 +111,8 @@ def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return nearest_vectors(table(spark, folder, "embeddings"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that share 85 percent of their four-word shingles."""
+    return near_duplicates(table(spark, folder, "documents"), size=4, percent=85)
