@@ -4,18 +4,21 @@ Every text is its set of hashed shingles, and texts with one set are one
 node. Shingles are ordered by rarity, as a sketch of fixed size estimates it
 over all texts. Two sets as similar as asked must share one of their rarest
 shingles, so only that prefix of each set is compared; a set whose prefix has
-frequent shingles lengthens it and asks for correspondingly more matches.
+frequent shingles lengthens it and asks for correspondingly more matches, as
+do two sets of similar size.
 
-A crowd of near copies would still pair up each with each. So first every
-shingle proposes one member, the one with the fewest rarer shingles, to all
-others that have it, and what that links becomes one component. The full join
-then only looks for links between different components.
+A crowd of near copies would still pair up each with each. So first every set
+in a crowd is compared with one member only, the one that has the fewest rarer
+shingles, and what that links becomes one component. The full join then only
+looks for links between different components.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,14 +28,27 @@ from pyspark.sql import functions as F
 from formlake.llm.common import broadcast_if_small
 from formlake.session import materialize
 
-SKETCH = 1 << 20
+SKETCH = 1 << 22
 MOST_MATCHES = 4
+#: Sets with one rare shingle that are many enough to look for their centre first.
+CROWD = 10
 #: Ids that may be sent to every executor, to pick texts without moving them.
 BROADCAST_IDS = 2_000_000
+FACTOR = np.uint64(0x9E3779B97F4A7C15)
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[ord("A") : ord("Z") + 1] += 32
 
 
+@lru_cache(maxsize=1)
+def first_powers() -> np.ndarray:
+    return np.cumprod(np.full(256, FACTOR))
+
+
+def powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of ``FACTOR``, modulo 2 to the 64th."""
+    return first_powers() if n <= 256 else np.cumprod(np.full(n, FACTOR))
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Well spread 64-bit hashes of 64-bit values."""
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
@@ -55,18 +71,20 @@ def shingles_of(text: str | None, size: int) -> np.ndarray:
     lengths = stops - starts
     first = np.cumsum(lengths) - lengths
     within = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, dtype=np.uint64))
-    words = mixed(np.add.reduceat((raw[visible].astype(np.uint64) + np.uint64(1)) * powers[within], first))
+    words = mixed(np.add.reduceat((raw[visible].astype(np.uint64) + np.uint64(1)) * powers(lengths.max())[within], first))
     width = min(size, len(words))
-    joined = np.zeros(len(words) - width + 1, dtype=np.uint64)
-    for i in range(width):
-        joined = mixed(joined + words[i : len(words) - width + 1 + i]) + np.uint64(i + 1)
-    return np.unique(joined)
+    joined = words[: len(words) - width + 1].copy()
+    for i in range(1, width):
+        joined *= FACTOR
+        joined += words[i : len(words) - width + 1 + i]
+    joined = mixed(joined)
+    joined.sort()
+    return joined[np.concatenate([[True], joined[1:] != joined[:-1]])]
 
 
 def set_key(shingles: np.ndarray) -> bytes:
     """128 bits that stand for a set of shingles."""
-    return np.array([np.bitwise_xor.reduce(mixed(shingles)), np.add.reduce(mixed(shingles + np.uint64(7)))], dtype=np.uint64).tobytes()
+    return hashlib.md5(shingles.tobytes()).digest()
 
 
 def read_sets(texts: DataFrame, size: int) -> DataFrame:
@@ -90,34 +108,57 @@ def read_sets(texts: DataFrame, size: int) -> DataFrame:
 
 
 def add_sketches(sets: DataFrame) -> np.ndarray:
-    """The bucket counts of all tasks, added up in a tree on the executors."""
-    parts = sets.where("n < 0").select("sketch").rdd
-    add = lambda total, row: total + np.frombuffer(zlib.decompress(row[0]), dtype=np.uint32)
-    return parts.treeAggregate(np.zeros(SKETCH, dtype=np.int64), add, lambda a, b: a + b, depth=3)
+    """How often each bucket was met beyond chance, up to 65,535 times.
+
+    The counts of all tasks are added up on the executors in two steps; the
+    driver gets the short result.
+    """
+
+    def unpacked(task: int, rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
+        for row in rows:
+            yield task % 16, np.frombuffer(zlib.decompress(row[0]), dtype=np.uint32)
+
+    def packed(total: np.ndarray) -> bytes:
+        return zlib.compress(np.clip(total.astype(np.int64) - int(2 * total.mean()) - 1, 0, 65_535).astype(np.uint16).tobytes(), 1)
+
+    parts = sets.where("n < 0").select("sketch").rdd.mapPartitionsWithIndex(unpacked).reduceByKey(np.add, 16)
+    totals = parts.map(lambda part: (0, part[1])).reduceByKey(np.add, 1).values().map(packed).collect()
+    return np.frombuffer(zlib.decompress(totals[0]), dtype=np.uint16) if totals else np.zeros(SKETCH, dtype=np.uint16)
 
 
-def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The rarest shingles to compare, and how many of them must match.
+def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles, which must hold a match with any similar set.
 
-    Each further match asked for takes one more shingle. The number chosen
-    has the lowest estimated cost: shingles to move, and candidates to check.
+    Each further shingle asks for one more match. The number chosen has the
+    lowest estimated cost: shingles to move, and candidates to check.
     ``counts`` are those above what a bucket has by chance.
     """
     n = len(shingles)
     needed = -(-percent * n // 100)
-    often = counts[(shingles % np.uint64(SKETCH)).astype(np.int64)]
-    order = np.lexsort((shingles, often))
+    often = counts[(shingles % np.uint64(SKETCH)).astype(np.int64)].astype(np.int64)
+    order = np.argsort(often, kind="stable")
     most = min(MOST_MATCHES, needed)
     lengths = n - needed + np.arange(1, most + 1)
     costs = lengths + np.cumsum(often[order])[lengths - 1] / np.arange(1, most + 1) ** 2
-    matches = int(np.argmin(costs)) + 1
-    return shingles[order[: lengths[matches - 1]]], matches
+    return shingles[order[: lengths[np.argmin(costs)]]]
 
 
 def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared * 100 >= (a + b - shared) * percent
 
 
+def matches_needed(a: str, b: str, percent: int) -> Column:
+    """How many shingles the prefixes of two similar sets share at least.
+
+    ``a`` and ``b`` are suffixes of the columns n and length, the sizes of a
+    set and its prefix. Of the shingles that similar sets must share, those
+    beyond a prefix can hide no more than the rest of its set.
+    """
+    n_a, n_b = F.col(f"n{a}"), F.col(f"n{b}")
+    overlap = F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-6)
+    return F.greatest(F.lit(1), overlap - F.greatest(n_a - F.col(f"length{a}"), n_b - F.col(f"length{b}")))
+
+
 def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """(key, component): the smallest key that ``links`` (a, b) connect each
     key of ``nodes`` with. Every round takes over the neighbours' smallest
@@ -134,11 +175,55 @@ def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
             return nodes.join(linked, "key", "left").withColumn("component", F.coalesce("component", "key"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar."""
+def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets are similar.
+
+    Only the texts in question are read again; ``nodes`` has a row id for
+    each key.
+    """
+    wanted = pairs.select(F.col("a").alias("key")).unionAll(pairs.select(F.col("b").alias("key"))).distinct().join(nodes, "key")
+
+    def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles_of(text, size) for text in batch["text"]]
+            yield pd.DataFrame({"key": [set_key(x) for x in found], "shingles": [x.view(np.int64) for x in found]})
+
+    chosen = texts.join(broadcast_if_small(materialize(wanted.select("row_id").distinct()), BROADCAST_IDS), "row_id")
+    sets = materialize(chosen.mapInPandas(whole_sets, "key binary, shingles array<long>"))
     left, right = (sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab")
     shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(left, "a").join(right, "b").where(similar(shared, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+    alike = similar(shared, F.size("set_a"), F.size("set_b"), percent)
+    return materialize(broadcast_if_small(pairs, BROADCAST_IDS).join(left, "a").join(right, "b").where(alike).select("a", "b").distinct())
+
+
+def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of sets in different components whose prefixes share enough.
+
+    ``listed`` has (shingle, key, n, length, component). Sets are first
+    matched with the sizes that the holders of their shingles have. A crowd
+    of copies has few sizes, so this is cheap, and a set that could not even
+    match all holders of a size taken together has no partner there.
+    """
+    sizes = listed.groupBy("shingle", F.col("n").alias("n_b"), F.col("length").alias("length_b")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    met = (
+        listed.join(sizes, "shingle")
+        .where((F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent))
+        .where((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+    )
+    possible = met.groupBy("key", "n", "length", "n_b", "length_b").count().where(F.col("count") >= matches_needed("", "_b", percent)).select("key", "n_b", "length_b")
+    left = materialize(listed.select("shingle", "key", "n", "length", "component").join(possible, "key"))
+    right = left.select("shingle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("length").alias("length_b"), "n_b", "length_b", F.col("component").alias("other")).toDF(
+        "shingle", "b", "n_b", "length_b", "n", "length", "other"
+    )
+    return (
+        left.withColumnRenamed("key", "a")
+        .join(right, ["shingle", "n", "length", "n_b", "length_b"])
+        .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
+        .groupBy("a", "b", "n", "length", "n_b", "length_b")
+        .count()
+        .where(F.col("count") >= matches_needed("", "_b", percent))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -154,59 +239,38 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     texts = documents.select(F.col(f"`{id_col}`").cast("long").alias("row_id"), F.col(f"`{text_col}`").alias("text"))
     read = read_sets(texts, size)
     rows = read.where("n >= 0").select("row_id", "n", "key")
-    total = add_sketches(read)
-    shared = documents.sparkSession.sparkContext.broadcast(np.maximum(total - int(2 * total.mean()) - 1, 0).astype(np.int32))
+    often = documents.sparkSession.sparkContext.broadcast(add_sketches(read))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for text in batch["text"]:
                 if len(shingles := shingles_of(text, size)):
-                    rarest, matches = prefix_of(shingles, shared.value, percent)
-                    out.append((set_key(shingles), len(shingles), matches, rarest.view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "n", "matches", "prefix"])
+                    out.append((set_key(shingles), len(shingles), prefix_of(shingles, often.value, percent).view(np.int64)))
+            yield pd.DataFrame(out, columns=["key", "n", "prefix"])
 
     nodes = materialize(rows.where("n > 0").groupBy("key").agg(F.min("row_id").alias("row_id")))
-    found = texts.mapInPandas(prefixes, "key binary, n int, matches int, prefix array<long>").dropDuplicates(["key"])
-    prefix = materialize(found).select("key", "n", "matches", F.posexplode("prefix").alias("pos", "shingle"))
-
-    # What a shingle's holders have in common; most shingles have one holder.
-    holders = materialize(
-        prefix.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("n").alias("least"), F.min(F.struct("pos", "n", "key")).alias("lead")).where("holders > 1").select("shingle", "least", F.col("lead.key").alias("lead"))
+    found = materialize(texts.mapInPandas(prefixes, "key binary, n int, prefix array<long>").dropDuplicates(["key"]))
+    prefix = found.select("key", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("pos", "shingle"))
+
+    # Most shingles have one holder and go. The others are listed by holder.
+    shared = materialize(prefix.groupBy("shingle").count().where("count > 1").select("shingle"))
+    listed = materialize(prefix.join(broadcast_if_small(shared, BROADCAST_IDS), "shingle"))
+
+    leads = listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.struct("pos", "n", "length", "key")).alias("lead")).where(F.col("holders") > CROWD)
+    stars = materialize(
+        listed.join(leads, "shingle")
+        .where(F.col("key") != F.col("lead.key"))
+        .groupBy("key", "n", "length", F.col("lead.key").alias("lead"), F.col("lead.n").alias("n_b"), F.col("lead.length").alias("length_b"))
+        .count()
+        .where((F.col("count") * 2 >= matches_needed("", "_b", percent)) & (F.col("count") * 4 >= F.col("length")))
+        .groupBy(F.col("key").alias("a"))
+        .agg(F.max(F.struct("count", "lead"))["lead"].alias("b"))
     )
-    # Met at its first matches, a set has too few shingles left for even its smallest partner.
-    enough = (F.col("n") - F.col("pos") + F.col("matches") - 1) * (100 + percent) >= (F.col("n") + F.col("least")) * percent
-    listed = materialize(prefix.join(broadcast_if_small(holders, BROADCAST_IDS), "shingle").where(enough))
-
-    wanted = materialize(listed.select("key").unionAll(listed.select(F.col("lead").alias("key"))).distinct().join(nodes, "key").select("row_id", "key"))
+    first_links = verified(stars, texts, nodes, size, percent)
 
-    def whole_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [shingles_of(text, size) for text in batch["text"]]
-            yield pd.DataFrame({"key": [set_key(x) for x in found], "shingles": [x.view(np.int64) for x in found]})
-
-    chosen = texts.join(broadcast_if_small(wanted.select("row_id").distinct(), BROADCAST_IDS), "row_id")
-    sets = materialize(chosen.mapInPandas(whole_sets, "key binary, shingles array<long>").dropDuplicates(["key"]))
-
-    stars = listed.where("key <> lead").select(F.least("key", "lead").alias("a"), F.greatest("key", "lead").alias("b")).distinct()
-    first_links = materialize(verified(stars, sets, percent))
-    grouped = materialize(components(first_links, wanted.select("key").distinct()))
-
-    open_lists = listed.join(grouped, "key")
-    mixed_lists = open_lists.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    across = materialize(open_lists.join(mixed_lists, "shingle").select("shingle", "key", "n", "matches", "pos", "component"))
-    other = across.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("key", "n", "matches", "pos", "component")])
-    needed = (F.col("n") + F.col("n_b")) * percent
-    asked = F.least("matches", "matches_b")
-    left = F.least(F.col("n") - F.col("pos"), F.col("n_b") - F.col("pos_b")) + asked - 1
-    pairs = (
-        across.join(other, "shingle")
-        .where((F.col("key") < F.col("key_b")) & (F.col("component") != F.col("component_b")) & (left * (100 + percent) >= needed))
-        .groupBy(F.col("key").alias("a"), F.col("key_b").alias("b"))
-        .agg(F.count("*").alias("met"), F.first(asked).alias("asked"))
-        .where("met >= asked")
-    )
-    links = first_links.unionAll(verified(pairs.select("a", "b"), sets, percent))
+    pairs = materialize(candidate_pairs(listed.join(components(first_links, listed.select("key").distinct()), "key"), percent))
+    links = first_links.unionAll(verified(pairs, texts, nodes, size, percent))
     final = components(links, nodes.select("key"))
 
     named = rows.join(final, "key", "left")
