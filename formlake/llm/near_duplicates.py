@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formlake.llm.common import broadcast_if_small
@@ -211,19 +211,28 @@ def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
         .where((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
     )
     possible = met.groupBy("key", "n", "length", "n_b", "length_b").count().where(F.col("count") >= matches_needed("", "_b", percent)).select("key", "n_b", "length_b")
-    left = materialize(listed.select("shingle", "key", "n", "length", "component").join(possible, "key"))
-    right = left.select("shingle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("length").alias("length_b"), "n_b", "length_b", F.col("component").alias("other")).toDF(
-        "shingle", "b", "n_b", "length_b", "n", "length", "other"
+    # Of the shingles listed for a set, the first must already have a match,
+    # as the rest are fewer than needed.
+    of_set = Window.partitionBy("key", "n_b", "length_b")
+    left = materialize(
+        listed.select("shingle", "key", "n", "length", "pos", "component")
+        .join(possible, "key")
+        .withColumn("spare", F.count("*").over(of_set) - matches_needed("", "_b", percent))
+        .withColumn("turn", F.row_number().over(of_set.orderBy("pos")))
+        .where(F.col("turn") <= F.col("spare") + 1)
+        .select("shingle", "key", "n", "length", "n_b", "length_b", "component")
     )
-    return (
+    right = left.toDF("shingle", "b", "n_b", "length_b", "n", "length", "other")
+    met = (
         left.withColumnRenamed("key", "a")
         .join(right, ["shingle", "n", "length", "n_b", "length_b"])
         .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
-        .groupBy("a", "b", "n", "length", "n_b", "length_b")
-        .count()
-        .where(F.col("count") >= matches_needed("", "_b", percent))
-        .select("a", "b")
+        .select("a", "b", matches_needed("", "_b", percent).alias("needed"))
+        .distinct()
     )
+    lists = materialize(listed.groupBy("key").agg(F.collect_list("shingle").alias("shingles")))
+    of_a, of_b = (lists.select(F.col("key").alias(side), F.col("shingles").alias(f"list_{side}")) for side in "ab")
+    return met.join(of_a, "a").join(of_b, "b").where(F.size(F.array_intersect("list_a", "list_b")) >= F.col("needed")).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -257,7 +266,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     shared = materialize(prefix.groupBy("shingle").count().where("count > 1").select("shingle"))
     listed = materialize(prefix.join(broadcast_if_small(shared, BROADCAST_IDS), "shingle"))
 
-    leads = listed.groupBy("shingle").agg(F.count("*").alias("holders"), F.min(F.struct("pos", "n", "length", "key")).alias("lead")).where(F.col("holders") > CROWD)
+    # The text that a crowd was copied from has the fewest shingles of its own.
+    own = listed.groupBy("key").agg((F.first("length") - F.count("*")).alias("own"))
+    lead = F.min(F.struct("own", "pos", "n", "length", "key")).alias("lead")
+    leads = listed.join(own, "key").groupBy("shingle").agg(F.count("*").alias("holders"), lead).where(F.col("holders") > CROWD)
     stars = materialize(
         listed.join(leads, "shingle")
         .where(F.col("key") != F.col("lead.key"))
