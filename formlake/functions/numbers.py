@@ -17,9 +17,9 @@ from formlake.functions.text import strip_ws
 # reads it (after a comma has been turned into a point).
 _PLAIN_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-# Type of parsed item numbers: wide enough to keep the product of two of
-# them exact to 13 places inside Spark's 38-digit decimals.
-PARSE_TYPE = "decimal(20,8)"
+# Type of parsed item numbers: 16 digits before and after the point. The
+# product of two always fits 38 digits and is rounded to 6 places.
+PARSE_TYPE = "decimal(32,16)"
 WIDE_TYPE = "decimal(38,18)"
 TOLERANCE = Decimal("0.005")
 

@@ -144,16 +144,16 @@ def landing_inventory(scan: DataFrame, legacy_rows: Column | None = None) -> Dat
     """Valid, temporary and invalid counts per top folder plus an overall row."""
     ext = F.col("extension")
     valid = F.col("file_class") == "valid"
+    in_folders = scan.filter(F.col("folder").isNotNull())
+    counts = [
+        F.count_if(valid & (ext == "xlsx")).alias("xlsx"),
+        F.count_if(valid & (ext == "xlsm")).alias("xlsm"),
+        F.count_if(F.col("file_class") == "temporary").alias("temporary"),
+        F.count_if(F.col("file_class") == "invalid").alias("invalid"),
+    ]
     agg = (
-        scan.filter(F.col("folder").isNotNull())
-        .rollup("folder")
-        .agg(
-            F.count_if(valid & (ext == "xlsx")).alias("xlsx"),
-            F.count_if(valid & (ext == "xlsm")).alias("xlsm"),
-            F.count_if(F.col("file_class") == "temporary").alias("temporary"),
-            F.count_if(F.col("file_class") == "invalid").alias("invalid"),
-            F.grouping("folder").alias("_total"),
-        )
+        in_folders.groupBy("folder").agg(*counts, F.lit(0).alias("_total"))
+        .unionAll(in_folders.agg(*counts, F.lit(1).alias("_total")).select(F.lit(None).cast("string").alias("folder"), "*"))
     )
     overall = F.col("_total") == 1
     legacy = F.when(overall, legacy_rows) if legacy_rows is not None else F.lit(None)

@@ -145,18 +145,21 @@ def check_line_totals(silver: DataFrame) -> DataFrame:
 
 
 def silver_summary(silver: DataFrame) -> DataFrame:
-    g = silver.groupingSets([["setor"], ["mes"], []], "setor", "mes").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("formulario_os").alias("distinct_keys"),
+    """Rows, keys and value by sector and by month, and a total row that is
+    there for an empty Silver as well."""
+    figures = [
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct("formulario_os").cast("bigint").alias("distinct_keys"),
         F.sum("valor_total_brl").cast("decimal(28,2)").alias("valor_total_brl"),
-        F.grouping_id().alias("_gid"),
-    )
-    grain = F.when(F.col("_gid") == 1, F.lit("setor")).when(F.col("_gid") == 2, F.lit("mes")).otherwise(F.lit("total"))
-    value = F.when(F.col("_gid") == 1, F.col("setor")).when(F.col("_gid") == 2, F.col("mes"))
-    return g.select(
-        grain.alias("grain"), value.alias("value"),
-        F.col("rows").cast("bigint"), F.col("distinct_keys").cast("bigint"), "valor_total_brl",
+    ]
+    by_label = silver.groupingSets([["setor"], ["mes"]], "setor", "mes").agg(*figures, F.grouping("mes").alias("_by_sector"))
+    labels = by_label.select(
+        F.when(F.col("_by_sector") == 1, "setor").otherwise("mes").alias("grain"),
+        F.when(F.col("_by_sector") == 1, F.col("setor")).otherwise(F.col("mes")).alias("value"),
+        "rows", "distinct_keys", "valor_total_brl",
     )
+    total = silver.agg(*figures).select(F.lit("total").alias("grain"), F.lit(None).cast("string").alias("value"), "*")
+    return labels.unionAll(total)
 
 
 def control_totals(df: DataFrame, key: str = "formulario_os", value: str = "valor_total_brl",
@@ -176,7 +179,8 @@ def control_totals(df: DataFrame, key: str = "formulario_os", value: str = "valo
 
 def assert_gate(report: DataFrame, flag: str = "passed", message: str = "control totals failed") -> DataFrame:
     """Raise at execution time unless every row of ``report`` has ``flag`` true."""
-    return report.select("*", F.assert_true(F.col(flag), F.lit(message)).alias("_gate")).drop("_gate")
+    held = F.assert_true(F.col(flag), F.lit(message)).isNull()
+    return report.select(*[held.alias(c) if c == flag else F.col(c) for c in report.columns])
 
 
 def profile_columns(silver: DataFrame) -> DataFrame:

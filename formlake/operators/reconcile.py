@@ -87,7 +87,9 @@ def diff_tolerant(candidate: DataFrame, records: DataFrame) -> DataFrame:
             etext = ea
         else:
             etext = _text(e)
-            equal = comparison_text(etext) == comparison_text(a, F.col(f"k_{alias}"))
+            # The number 0 counts as empty, and equals an expected 0 as well.
+            wanted = comparison_text(etext)
+            equal = (wanted == comparison_text(a, F.col(f"k_{alias}"))) | (wanted == comparison_text(a))
         entries.append(F.struct(F.lit(header).alias("field"), etext.alias("expected"), a.alias("actual"), equal.alias("eq")))
     return (
         j.select("formulario", F.inline(F.array(*entries)))

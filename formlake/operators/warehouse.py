@@ -80,12 +80,10 @@ def build_time_dimension(silver: DataFrame) -> DataFrame:
 
 
 def time_dimension(silver: DataFrame) -> DataFrame:
-    """The month dimension; empty when any key has two month names, since
-    such a dimension must not be published (the conflict is reported by
-    the month-name dependency check)."""
-    dim = build_time_dimension(silver)
-    conflicts = dim.agg(F.count_if(F.size("names") > 1)).scalar()
-    return dim.filter(conflicts == 0).drop("names")
+    """The month dimension. Fails when a key has two month names, as such a
+    dimension must not be published."""
+    one_name = F.assert_true(F.size("names") <= 1, F.lit("a month has two names"))
+    return build_time_dimension(silver).filter(one_name.isNull()).drop("names")
 
 
 def build_label_dimensions(silver: DataFrame) -> DataFrame:

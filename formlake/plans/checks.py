@@ -58,7 +58,7 @@ def silver_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def control_totals(spark: SparkSession, root: str) -> DataFrame:
-    return quality.control_totals(reports.silver_rows(spark, root))
+    return quality.control_totals(reports.silver_once(spark, root))
 
 
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:

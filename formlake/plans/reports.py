@@ -22,6 +22,12 @@ def silver_rows(spark: SparkSession, root: str) -> DataFrame:
     return materialize(silver_ops.build_silver(lake.cells(spark, root)))
 
 
+def silver_once(spark: SparkSession, root: str) -> DataFrame:
+    """Silver for a query that reads it once: not stored, and pruned to the
+    columns that the query needs."""
+    return silver_ops.build_silver(lake.cells(spark, root))
+
+
 def star(spark: SparkSession, root: str) -> warehouse.Star:
     return warehouse.build_star(silver_rows(spark, root))
 
@@ -43,16 +49,16 @@ def label_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def build_silver(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows typed from the hand-classified sheet."""
-    return silver_rows(spark, root)
+    return silver_once(spark, root)
 
 
 def build_gold(spark: SparkSession, root: str) -> DataFrame:
     """Gold: order count and value by year, month, type and sector."""
-    return warehouse.build_gold(silver_rows(spark, root))
+    return warehouse.build_gold(silver_once(spark, root))
 
 
 def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.time_dimension(silver_rows(spark, root))
+    return warehouse.time_dimension(silver_once(spark, root))
 
 
 def build_label_dimensions(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A workbook is a zip of XML parts. Each task decodes the files of its
 partition with the standard library (``zipfile`` and ``xml.etree``) inside
-``mapInArrow``: many files per task, one Arrow batch out per input batch.
+``mapInArrow``: many files per task, each part parsed as a stream and the
+cells handed on in batches of bounded size.
 Cached values are read, never formulas. A file that cannot be read
 becomes one row carrying the error, and the job continues.
 """
@@ -25,8 +26,8 @@ from formlake.operators.forms import is_temporary, is_workbook, under
 CELLS_SCHEMA = (
     "path string, sheet string, cell_row int, cell_col string, value string, kind string, error string"
 )
-# Largest uncompressed part read from a workbook, against zip bombs.
-MAX_PART_BYTES = 256 * 1024 * 1024
+# Cells in an Arrow batch at most.
+BATCH_CELLS = 50_000
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -34,11 +35,15 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 
 
-def _read(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise ValueError(f"part too large: {name}")
-    return z.read(name)
+def _elements(z: zipfile.ZipFile, part: str, tag: str, *emptied: str):
+    """Each ``tag`` element of a part once it is complete. Elements are
+    emptied after use, so a part is never held whole."""
+    with z.open(part) as stream:
+        for _, node in ElementTree.iterparse(stream):
+            if node.tag == tag:
+                yield node
+            if node.tag in (tag, *emptied):
+                node.clear()
 
 
 def _number_text(raw: str) -> str:
@@ -54,8 +59,8 @@ def _text_of(node) -> str:
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
-    book = ElementTree.fromstring(_read(z, "xl/workbook.xml"))
-    rels = ElementTree.fromstring(_read(z, "xl/_rels/workbook.xml.rels"))
+    book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+    rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     target = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
     out = []
     for s in book.iter(f"{_MAIN}sheet"):
@@ -71,12 +76,11 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
             shared = []
             if "xl/sharedStrings.xml" in z.namelist():
-                for si in ElementTree.fromstring(_read(z, "xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
+                for si in _elements(z, "xl/sharedStrings.xml", f"{_MAIN}si"):
                     shared.append(_text_of(si))
             rows = []
             for sheet, part in _sheet_targets(z):
-                root = ElementTree.fromstring(_read(z, part))
-                for c in root.iter(f"{_MAIN}c"):
+                for c in _elements(z, part, f"{_MAIN}c", f"{_MAIN}row"):
                     m = _REF.match(c.get("r", ""))
                     if not m:
                         continue
@@ -108,11 +112,11 @@ def _decode_batches(batches):
     for batch in batches:
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
-        out = []
         for p, c in zip(paths, contents):
-            out.extend(decode_workbook(p, c or b""))
-        cols = list(zip(*out)) if out else [[] for _ in names]
-        yield pa.RecordBatch.from_arrays([pa.array(list(col), t) for col, t in zip(cols, types)], names=names)
+            out = decode_workbook(p, c or b"")
+            for start in range(0, len(out), BATCH_CELLS):
+                cols = zip(*out[start : start + BATCH_CELLS])
+                yield pa.RecordBatch.from_arrays([pa.array(list(col), t) for col, t in zip(cols, types)], names=names)
 
 
 def read_workbook_cells(files: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:

@@ -1,7 +1,8 @@
 """Keep the candidate order table current while form cells arrive.
 
-The cells table is read as a file stream. Each micro-batch holds whole
-files (a file's cells arrive together), so a batch's accepted forms are
+The cells table is read as a file stream, whether it is one file or a folder
+of part files. Files that arrive together are read together, so a form's cells
+are in one micro-batch, and a batch's accepted forms are
 extracted with the same operators as the batch job and upserted by path:
 every batch writes its rows to a folder named by its batch id, replacing
 only that folder, so a batch replayed after a restart rewrites the same
@@ -25,12 +26,11 @@ CELLS_SCHEMA = (
 )
 
 
-def cells_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def cells_stream(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
     return (
         spark.readStream.schema(CELLS_SCHEMA)
-        .option("pathGlobFilter", f"{WORKBOOK_CELLS}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(root)
+        .parquet(f"{root}/{WORKBOOK_CELLS}*.parquet")
     )
 
 
