@@ -11,7 +11,6 @@ returned as evidence.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -27,6 +26,8 @@ from formlake.session import materialize
 
 WORDS = re.compile(r"[^\W\d_]+")
 BLOCK = 64
+#: Scores that a task remembers before it starts afresh.
+MEMORY = 50_000
 
 
 def terms_of(text: str | None) -> Counter:
@@ -35,13 +36,20 @@ def terms_of(text: str | None) -> Counter:
 
 @dataclass
 class ExampleIndex:
-    """``postings``: for each term and block, the examples' places and weights."""
+    """``places`` (in their block) and ``weights`` are the postings, by term and then by example.
+
+    Those of term t in block b are the ones from ``starts[t, b]`` up to
+    ``starts[t, b + 1]``; the largest weight among them is ``peaks[t, b]``.
+    """
 
     idf: dict[str, float]
     ids: list
     labels: np.ndarray
-    postings: dict[str, dict[int, tuple[np.ndarray, np.ndarray]]]
-    peaks: dict[str, np.ndarray]
+    terms: dict[str, int]
+    places: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+    peaks: np.ndarray
     base_rate: float
     empty_rate: float
 
@@ -50,42 +58,58 @@ class ExampleIndex:
         """From (id, label, term counts) rows; those without a term of ``idf``
         only count towards the score of such texts."""
         rows = [(i, label, weighted(counts, idf)) for i, label, counts in examples]
-        filled = [row for row in rows if row[2]]
+        # Examples with the same heaviest terms share blocks, so few blocks matter to a text.
+        filled = sorted((row for row in rows if row[2]), key=lambda row: sorted(row[2], key=lambda term: (-row[2][term], term)))
         empty = [label for _, label, vector in rows if not vector]
-        lists: dict[str, dict[int, list[tuple[int, float]]]] = {}
-        for place, (_, _, vector) in enumerate(filled):
-            for term, weight in vector.items():
-                lists.setdefault(term, {}).setdefault(place // BLOCK, []).append((place % BLOCK, weight))
-        postings = {t: {b: (np.array([p for p, _ in x]), np.array([w for _, w in x])) for b, x in blocks.items()} for t, blocks in lists.items()}
-        peaks = {t: np.zeros(-(-len(filled) // BLOCK)) for t in postings}
-        for term, blocks in postings.items():
-            for block, (_, weights) in blocks.items():
-                peaks[term][block] = weights.max()
+        terms = {term: at for at, term in enumerate(sorted(idf))}
+        entries = [(terms[term], place, weight) for place, (_, _, vector) in enumerate(filled) for term, weight in vector.items()]
+        of_term, places, weights = np.array(sorted(entries), dtype=float).reshape(-1, 3).T
+        n_blocks = -(-len(filled) // BLOCK)
+        cell = of_term.astype(np.int64) * n_blocks + places.astype(np.int64) // BLOCK
+        peaks = np.zeros(len(terms) * n_blocks)
+        np.maximum.at(peaks, cell, weights)
+        bounds = np.searchsorted(cell, np.arange(len(terms) * n_blocks + 1))
+        starts = bounds[np.arange(len(terms))[:, None] * n_blocks + np.arange(n_blocks + 1)].astype(np.int32)
         base = (sum(label for _, label, _ in rows) + 0.5) / (len(rows) + 1)
         none = (sum(empty) + base) / (len(empty) + 1)
-        return cls(idf, [i for i, _, _ in filled], np.array([label for _, label, _ in filled]), postings, peaks, base, none)
+        labels = np.array([label for _, label, _ in filled])
+        return cls(
+            idf, [i for i, _, _ in filled], labels, terms, places.astype(np.int64) % BLOCK, weights, starts, peaks.reshape(len(terms), n_blocks), base, none
+        )
+
+    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The examples in ``blocks`` that share a term with a text: (places, cosines)."""
+        first = self.starts[terms[:, None], blocks]
+        lengths = self.starts[terms[:, None], blocks + 1] - first
+        term, block = np.nonzero(lengths)
+        first, lengths = first[term, block], lengths[term, block]
+        postings = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        row = np.repeat(block * BLOCK, lengths) + self.places[postings]
+        found = np.bincount(row, self.weights[postings] * np.repeat(weights[term], lengths), len(blocks) * BLOCK)
+        rows = np.flatnonzero(found)
+        return blocks[rows // BLOCK] * BLOCK + rows % BLOCK, np.round(found[rows], 12)
 
     def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
         """The k examples of highest cosine with a text: (cosine, place), best
         first, earlier examples first among equals. Examples that share no
         term are never returned."""
-        query = {t: w for t, w in weighted(counts, self.idf).items() if t in self.postings}
-        if not query:
-            return []
-        bounds = sum(weight * self.peaks[term] for term, weight in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if not bounds[block] or len(best) == k and bounds[block] < best[0][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if found := self.postings[term].get(int(block)):
-                    scores[found[0]] += weight * found[1]
-            for place in np.flatnonzero(scores):
-                heapq.heappush(best, (round(float(scores[place]), 12), -int(block * BLOCK + place)))
-                if len(best) > k:
-                    heapq.heappop(best)
-        return [(score, -place) for score, place in sorted(best, reverse=True)]
+        query = weighted(counts, self.idf)
+        terms = np.array([self.terms[term] for term in query], dtype=np.int64)
+        weights = np.array(list(query.values()))
+        bounds = weights @ self.peaks[terms]
+        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
+        places, scores = np.empty(0, dtype=np.int64), np.empty(0)
+        step = 8
+        while len(waiting):
+            more = self.cosines(terms, weights, waiting[:step])
+            places, scores = np.concatenate([places, more[0]]), np.concatenate([scores, more[1]])
+            waiting, step = waiting[step:], step * 2
+            if len(scores) >= k:
+                worst = np.partition(scores, -k)[-k]
+                waiting = waiting[bounds[waiting] >= worst - 1e-9]
+                places, scores = places[scores >= worst], scores[scores >= worst]
+        best = np.lexsort((places, -scores))[:k]
+        return [(float(scores[i]), int(places[i])) for i in best]
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list[dict]]:
         """The calibrated share of toxic neighbours, and the first three of them."""
@@ -178,8 +202,17 @@ def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        index, known = shared.value, {}
         for batch in batches:
-            found = [shared.value.score(terms_of(text), k) for text in batch["text"]]
+            found = []
+            for text in batch["text"]:
+                counts = {term: n for term, n in terms_of(text).items() if term in index.idf}
+                key = frozenset(counts.items())
+                if key not in known:
+                    if len(known) >= MEMORY:
+                        known.clear()
+                    known[key] = index.score(counts, k)
+                found.append(known[key])
             yield pd.DataFrame({"id": batch["id"], "score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     kind = documents.schema[id_col].dataType.simpleString()
