@@ -10,9 +10,10 @@ the whole chain as one plan, so only the cells of the classified sheet
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formlake import layout
-from formlake.operators import kpis, silver as silver_ops, warehouse
+from formlake.operators import briefing, kpis, silver as silver_ops, warehouse
 from formlake.session import materialize
 from formlake.sources import lake
 
@@ -166,19 +167,51 @@ def apply_label_aliases(spark: SparkSession, root: str) -> DataFrame:
     return kpis.apply_label_aliases(maintenance(spark, root), lake.label_aliases(spark, root))
 
 
-def publish_maintenance_views(spark: SparkSession, root: str) -> list[str]:
-    """Register the order-level views used by reports and dashboards."""
+def annual_report(spark: SparkSession, root: str) -> DataFrame:
+    """The year's report tables in reading order."""
+    all_orders, tags = orders(spark, root), lake.order_tags(spark, root)
+    maint = kpis.maintenance_orders(all_orders)
+    return briefing.annual_report(all_orders, kpis.tag_cases(maint, tags), kpis.tag_nature(maint, tags))
+
+
+def priority_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance orders the team should look into, with the reasons."""
+    maint, tags = maintenance(spark, root), lake.order_tags(spark, root)
+    return briefing.priority_cases(maint, kpis.tag_cases(maint, tags), kpis.tag_nature(maint, tags))
+
+
+def propose_label_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Equipment labels that are probably spellings of one name."""
+    labelled = materialize(silver_once(spark, root).select("setor", "area_equipamento"))
+    return briefing.propose_label_aliases(labelled, lake.label_aliases(spark, root))
+
+
+def publish_reporting_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the ten views that SQL users and dashboards read."""
+    silver, tags = silver_rows(spark, root), lake.order_tags(spark, root)
+    analytic = materialize(warehouse.analytic_orders(warehouse.build_star(silver)))
+    maint = kpis.maintenance_orders(analytic)
+    natures = kpis.tag_nature(maint, tags)
+    one_each = F.count(F.lit(1)), F.sum("valor_total_brl")
+    summed = F.sum("os_registradas"), F.sum("valor_registrado_brl")
+    overall = F.col("setor_analise") == layout.ALL_SECTORS
     views = {
-        "vw_os_analitica": analytic_orders(spark, root),
-        "vw_manutencao_os": maintenance(spark, root),
-        "vw_manutencao_casos": tag_cases(spark, root),
-        "vw_manutencao_natureza": tag_nature(spark, root),
-        "vw_manutencao_rotulo": label_kpis(spark, root),
-        "vw_manutencao_kpis_natureza": maintenance_nature_kpis(spark, root),
+        "vw_os_analitica": (analytic, *one_each),
+        "vw_kpis_gerais": (kpis.kpis_overall(analytic), *summed),
+        "vw_kpis_mes": (kpis.kpis_by_month(analytic), *summed),
+        "vw_kpis_tipo_setor": (kpis.kpis_by_type_sector(analytic), *summed),
+        "vw_manutencao_os_2022": (maint, *one_each),
+        "vw_manutencao_rotulo_2022": (kpis.maintenance_label_kpis(maint), *summed),
+        "vw_manutencao_mes_setor_2022": (kpis.maintenance_month_sector(maint), *summed),
+        "vw_manutencao_casos_2022": (kpis.tag_cases(maint, tags), *one_each),
+        "vw_manutencao_natureza_2022": (natures, *one_each),
+        "vw_manutencao_kpis_natureza_2022": (
+            kpis.maintenance_nature_kpis(natures),
+            F.sum(F.when(overall, F.col("os_total"))),
+            F.sum(F.when(overall, F.col("valor_total_brl"))),
+        ),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return sorted(views)
+    return briefing.publish_views(views, silver, analytic)
 
 
 def silver_quarantine(spark: SparkSession, root: str) -> DataFrame:
