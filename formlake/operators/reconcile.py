@@ -17,6 +17,7 @@ from formlake.functions.text import casefold, comparison_text, strip_ws
 from formlake.operators.ordering import running_totals
 from formlake.operators.silver import SILVER_COLUMNS
 from formlake.operators.warehouse import LABEL_DIMENSIONS, Star, silver_from_analytic
+from formlake.session import materialize
 
 # Fields shared by the candidate table and the classified sheet: header
 # name, candidate column, classified alias, numeric.
@@ -437,39 +438,98 @@ def number_within(df: DataFrame, group: str, order: list[Column]) -> DataFrame:
     return ranked.join(firsts, group).withColumn("_n", F.col("_pos") - F.col("_first") + 1).drop("_pos", "_first")
 
 
+def _pair_up(left: DataFrame, right: DataFrame, group: str, left_order: list[Column], right_order: list[Column]) -> DataFrame:
+    """Rows of both sides joined one to one within each ``group``."""
+    ours = number_within(left.filter(F.col(group).isNotNull()), group, left_order)
+    theirs = number_within(right.filter(F.col(group).isNotNull()), group, right_order)
+    return ours.join(theirs, [group, "_n"])
+
+
 def match_rekeyed_records(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Propose links for earlier records whose key does not find the same
-    order now (missing, null or other value) to current orders absent from
-    the earlier version, matching month, equipment and description.
-
-    Within one matching signature both sides are numbered by value and row
-    and paired one to one, so a crowded signature never multiplies rows.
-    Split records are proposed when the earlier rows of one key sum to a
-    current order's value under the same signature.
+    """Propose links from earlier records to current orders of the same month,
+    equipment and description, for records that were split or had another key.
+
+    An order that an earlier record has with its key and value is settled by
+    that one record. The others are linked by the best evidence they have:
+
+    - ``ASSINATURA_E_VALOR``: an equal value.
+    - ``ASSINATURA_E_SOMA``: the earlier records of one key add up to the
+      order's value, alone or with those that have the order's own key.
+    - ``ASSINATURA``: neither; the larger values are linked first. If one side
+      has more rows, several of them share a row of the other side.
+
+    A single record whose order only changed its value gets no link, as its
+    key still finds the order. Links grow with the rows, not with their pairs.
     """
-    sig_old = F.concat_ws("\u0001", F.upper(strip_ws("mes")), comparison_text(F.col("area_equipamento")),
-                          comparison_text(F.col("descricao_servico_realizado")))
-    sig_new = F.concat_ws("\u0001", F.upper(strip_ws("mes")), comparison_text(F.col("area_equipamento")),
-                          comparison_text(F.col("descricao_servico_realizado")))
-    new_keys = new.select("formulario_os", "valor_total_brl")
-    old_keyed = old.join(new_keys.withColumnRenamed("valor_total_brl", "_nv"), "formulario_os", "left")
-    unmatched_old = old_keyed.filter(F.col("_nv").isNull() | (F.col("_nv") != F.col("valor_total_brl"))).select(
-        "linha", F.col("formulario_os").alias("formulario_original"), sig_old.alias("_sig"),
-        F.col("valor_total_brl").alias("valor_original"),
-    )
-    old_keys = old.filter(F.col("formulario_os").isNotNull()).select("formulario_os").distinct()
-    unmatched_new = new.join(old_keys, "formulario_os", "left_anti").select(
-        F.col("formulario_os").alias("formulario_revisao"), sig_new.alias("_sig"),
-        F.col("valor_total_brl").alias("valor_revisao"),
-    )
-    o = number_within(unmatched_old, "_sig", [F.col("valor_original").desc(), F.col("linha").asc()])
-    n = number_within(unmatched_new, "_sig", [F.col("valor_revisao").desc(), F.col("formulario_revisao").asc()])
-    pairs = o.join(n, ["_sig", "_n"]).select(
-        "linha", "formulario_original", "formulario_revisao", "valor_original", "valor_revisao",
-        F.when(F.col("valor_original") == F.col("valor_revisao"), F.lit("ASSINATURA_E_VALOR"))
-        .otherwise(F.lit("ASSINATURA")).alias("evidencia"),
-    )
-    return pairs
+    signature = F.concat_ws("\u0001", F.upper(strip_ws("mes")), comparison_text(F.col("area_equipamento")),
+                            comparison_text(F.col("descricao_servico_realizado")))
+    records = materialize(old.select("linha", F.col("formulario_os").alias("formulario_original"), signature.alias("_sig"),
+                                     F.col("valor_total_brl").alias("valor_original")))
+    orders = materialize(new.select(F.col("formulario_os").alias("formulario_revisao"), signature.alias("_sig"),
+                                    F.col("valor_total_brl").alias("valor_revisao")))
+
+    def pair_key(value: str) -> Column:
+        return F.concat("_sig", F.lit("\u0001"), F.col(value).cast("decimal(28,2)").cast("string"))
+
+    def without(links: DataFrame, o: DataFrame, n: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return (materialize(o.join(links.select("linha"), "linha", "left_anti")),
+                materialize(n.join(links.select("formulario_revisao"), "formulario_revisao", "left_anti")))
+
+    same = (F.col("formulario_original") == F.col("formulario_revisao")) & F.col("valor_original").eqNullSafe(F.col("valor_revisao"))
+    settled = records.join(orders.withColumnRenamed("_sig", "_new_sig"), same).groupBy("formulario_revisao").agg(
+        F.min(F.struct((F.col("_sig") != F.col("_new_sig")).alias("other"), "linha")).alias("_r")
+    ).select("formulario_revisao", "_r.linha")
+    o, n = without(materialize(settled), records, orders)
+
+    equal = materialize(_pair_up(
+        o.select("linha", pair_key("valor_original").alias("_pair")), n.select("formulario_revisao", pair_key("valor_revisao").alias("_pair")),
+        "_pair", [F.col("linha").asc()], [F.col("formulario_revisao").asc()],
+    ).select("linha", "formulario_revisao", F.lit("ASSINATURA_E_VALOR").alias("evidencia")))
+    o, n = without(equal, o, n)
+
+    # What the records with an order's own key leave open of its value.
+    sums = materialize(o.groupBy("_sig", "formulario_original").agg(F.sum("valor_original").alias("_sum"), F.count(F.lit(1)).alias("_parts")))
+    own = sums.withColumnsRenamed({"formulario_original": "formulario_revisao", "_sum": "_own"})
+    n = materialize(n.join(own, ["_sig", "formulario_revisao"], "left").withColumn(
+        "_rest", F.col("valor_revisao") - F.coalesce("_own", F.lit(0))))
+    owned = n.filter(F.col("_parts").isNotNull()).select("_sig", F.col("formulario_revisao").alias("formulario_original"))
+    complete = F.col("_parts").isNotNull() & F.coalesce(F.col("_rest") == 0, F.lit(False))
+    completed = materialize(_pair_up(
+        sums.join(owned, ["_sig", "formulario_original"], "left_anti").select("_sig", "formulario_original", pair_key("_sum").alias("_pair")),
+        n.filter(~complete).select("formulario_revisao", pair_key("_rest").alias("_pair")),
+        "_pair", [F.col("formulario_original").asc()], [F.col("formulario_revisao").asc()],
+    ).select("_sig", "formulario_original", "formulario_revisao"))
+    whole = n.filter(complete).select("_sig", "formulario_revisao").unionByName(completed.select("_sig", "formulario_revisao"))
+    parts = completed.unionByName(whole.withColumn("formulario_original", F.col("formulario_revisao"))).withColumnsRenamed(
+        {"_sig": "_part_sig", "formulario_original": "_part"})
+    summed = materialize(o.join(
+        parts, (F.col("_sig") == F.col("_part_sig")) & F.col("formulario_original").eqNullSafe(F.col("_part"))
+    ).select("linha", "formulario_revisao", F.lit("ASSINATURA_E_SOMA").alias("evidencia")))
+    o, n = without(summed, o, n)
+
+    # Left: split records whose order also changed its value, and the rest.
+    weak = F.lit("ASSINATURA").alias("evidencia")
+    revalued = n.filter(F.col("_parts").isNotNull()).select("_sig", F.col("formulario_revisao").alias("formulario_original"), "_parts")
+    changed = o.join(revalued.filter(F.col("_parts") > 1), ["_sig", "formulario_original"]).select(
+        "linha", F.col("formulario_original").alias("formulario_revisao"), weak)
+    o = number_within(o.join(revalued, ["_sig", "formulario_original"], "left_anti").select("_sig", "linha", "valor_original"),
+                      "_sig", [F.col("valor_original").desc(), F.col("linha").asc()])
+    n = number_within(n.select("_sig", "formulario_revisao", "valor_revisao", F.col("_parts").isNotNull().alias("_found")),
+                      "_sig", [F.col("_found").asc(), F.col("valor_revisao").desc(), F.col("formulario_revisao").asc()])
+    o, n = materialize(o), materialize(n)
+
+    def turns(df: DataFrame, other: DataFrame) -> DataFrame:
+        """``df`` dealt in turn over the rows of its signature in ``other``."""
+        size = other.groupBy("_sig").agg(F.count(F.lit(1)).alias("_size"))
+        return df.join(size, "_sig").withColumn("_turn", (F.col("_n") - 1) % F.col("_size") + 1)
+
+    dealt = turns(o, n).select("_sig", F.col("_turn").alias("_n"), "linha").join(n, ["_sig", "_n"]).select("linha", "formulario_revisao", weak)
+    surplus = turns(n.filter(~F.col("_found")), o).filter(F.col("_n") > F.col("_size")).select(
+        "_sig", F.col("_turn").alias("_n"), "formulario_revisao").join(o, ["_sig", "_n"]).select("linha", "formulario_revisao", weak)
+
+    links = equal.unionByName(summed).unionByName(changed).unionByName(dealt).unionByName(surplus)
+    return links.join(records, "linha").join(orders.drop("_sig"), "formulario_revisao").select(
+        "linha", "formulario_original", "formulario_revisao", "valor_original", "valor_revisao", "evidencia")
 
 
 def compare_candidates(expected: DataFrame, actual: DataFrame) -> DataFrame:
