@@ -1,11 +1,11 @@
 """Keep the candidate order table current while form cells arrive.
 
 The cells table is read as a file stream, whether it is one file or a folder
-of part files. Files that arrive together are read together, so a form's cells
-are in one micro-batch, and a batch's accepted forms are
-extracted with the same operators as the batch job and upserted by path:
-every batch writes its rows to a folder named by its batch id, replacing
-only that folder, so a batch replayed after a restart rewrites the same
+of part files. All files that are there when a run starts are one micro-batch,
+however many they are, so a form's cells are never divided between two. A
+batch's accepted forms are extracted with the same operators as the batch job
+and upserted by path: every batch writes its rows to a folder named by its
+batch id, replacing only that folder, so a batch replayed after a restart rewrites the same
 rows. Readers take, for each path, the row of the latest batch. The
 stream's checkpoint records which input files were consumed, so a restart
 resumes without loss or duplication.
@@ -26,12 +26,8 @@ CELLS_SCHEMA = (
 )
 
 
-def cells_stream(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    return (
-        spark.readStream.schema(CELLS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{root}/{WORKBOOK_CELLS}*.parquet")
-    )
+def cells_stream(spark: SparkSession, root: str) -> DataFrame:
+    return spark.readStream.schema(CELLS_SCHEMA).parquet(f"{root}/{WORKBOOK_CELLS}*.parquet")
 
 
 def upsert_batch(output: str):

@@ -30,3 +30,17 @@ def test_stream_matches_batch_and_restarts_cleanly(spark):
     batch = sorted(tuple(r) for r in extract_landing_orders(cells_df(spark, first + second)).collect())
     assert once == again == batch
     assert len(batch) == 2
+
+
+def test_all_waiting_files_are_one_batch(spark):
+    src, out = tempfile.mkdtemp(prefix="cells-src-"), tempfile.mkdtemp(prefix="cells-out-")
+    for i in range(10_001):
+        open(f"{src}/workbook_cells_{i}.parquet", "w").close()
+    batches = []
+    # Without this, listing the files takes a task for each.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 8)
+    # Only the batches are counted; the files are empty and never read.
+    stream = landing_stream.cells_stream(spark, src).writeStream.foreachBatch(lambda _, number: batches.append(number))
+    stream.option("checkpointLocation", f"{out}/ckpt").trigger(availableNow=True).start().awaitTermination()
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    assert batches == [0]
