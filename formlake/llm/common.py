@@ -63,3 +63,13 @@ def chunks(values: np.ndarray, size: int = 1 << 20) -> Iterator[np.ndarray]:
     """Consecutive slices, so that work on one very long text stays small."""
     for start in range(0, len(values), size):
         yield values[start : start + size]
+
+
+def blank_slices(raw: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """Consecutive parts of about ``size`` bytes of a text, cut before blanks only."""
+    start = 0
+    while start < len(raw):
+        stop = raw.find(b" ", start + size) if len(raw) - start > size else -1
+        stop = len(raw) if stop < 0 else stop
+        yield raw[start:stop]
+        start = stop

@@ -13,9 +13,12 @@ from formlake.llm.common import fold_of, sample_labelled, table
 from formlake.llm.decontamination import judge_contamination
 from formlake.llm.language_id import fit_languages, identify_languages
 from formlake.llm.line_dedup import dedupe_lines
+from formlake.llm.merkle_manifest import lowered, merkle_manifest
 from formlake.llm.near_duplicates import near_duplicates
 from formlake.llm.nearest_vectors import nearest_vectors
 from formlake.llm.quality_classifier import fit_quality, text_statistics
+from formlake.llm.ranked_search import ranked_search
+from formlake.llm.repetition import judge_repetition
 from formlake.llm.source_mixing import plan_mixture
 from formlake.llm.token_counts import count_tokens
 from formlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -116,3 +119,21 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that share 85 percent of their four-word shingles."""
     return near_duplicates(table(spark, folder, "documents"), size=4, percent=85)
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document repeats itself, and whether it is kept."""
+    return judge_repetition(table(spark, folder, "documents"))
+
+
+def manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which every
+    third text has lost its capitals."""
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    found = F.when(changed, lowered(F.col("text"))).otherwise(F.col("text"))
+    return merkle_manifest(table(spark, folder, "documents"), found={"text": found})
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
