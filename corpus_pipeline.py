@@ -22,6 +22,9 @@ from formlake.llm.source_mixing import plan_mixture
 from formlake.llm.token_counts import count_tokens
 from formlake.session import materialize, scratch_folder
 
+#: Share of a document that must be left once its repeated lines are gone.
+LEAST_LEFT = 0.1
+
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` whose doc_id is not in ``ids``; documents without an id stay."""
@@ -38,8 +41,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that a document of smaller id has."""
-    left = dedupe_lines(docs).select(docs.columns)
+    """Documents without the lines that a document of smaller id has.
+
+    A document that loses nearly all of its text this way goes as a whole:
+    what it said stays elsewhere, and a remnant would no longer be recognised
+    as a copy.
+    """
+    cut = dedupe_lines(docs.withColumn("_length", F.length("text")))
+    left = cut.where((F.col("n_dropped") == 0) | (F.length(F.trim("text")) >= LEAST_LEFT * F.col("_length"))).select(docs.columns)
     return left.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else left
 
 

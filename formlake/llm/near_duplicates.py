@@ -199,25 +199,30 @@ def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, pe
 def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
     """(a, b) of sets in different components whose prefixes share enough.
 
-    ``listed`` has (shingle, key, n, length, component). Sets are first
-    matched with the sizes that the holders of their shingles have. A crowd
-    of copies has few sizes, so this is cheap, and a set that could not even
-    match all holders of a size taken together has no partner there.
+    ``listed`` has (shingle, key, n, length, pos, component). Sets are first
+    matched with the sizes that the holders of their shingles have, of which a
+    crowd of copies has few. A shingle can only be the first match if enough
+    of both prefixes follows it, which a passage in many texts seldom allows.
     """
-    sizes = listed.groupBy("shingle", F.col("n").alias("n_b"), F.col("length").alias("length_b")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    met = (
+    needed = matches_needed("", "_b", percent)
+    sizes = listed.groupBy("shingle", F.col("n").alias("n_b"), F.col("length").alias("length_b")).agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("pos").alias("first")
+    )
+    possible = (
         listed.join(sizes, "shingle")
         .where((F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent))
+        .where((F.col("pos") <= F.col("length") - needed) & (F.col("first") <= F.col("length_b") - needed))
         .where((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
+        .select("key", "n_b", "length_b")
+        .distinct()
     )
-    possible = met.groupBy("key", "n", "length", "n_b", "length_b").count().where(F.col("count") >= matches_needed("", "_b", percent)).select("key", "n_b", "length_b")
     # Of the shingles listed for a set, the first must already have a match,
     # as the rest are fewer than needed.
     of_set = Window.partitionBy("key", "n_b", "length_b")
     left = materialize(
         listed.select("shingle", "key", "n", "length", "pos", "component")
         .join(possible, "key")
-        .withColumn("spare", F.count("*").over(of_set) - matches_needed("", "_b", percent))
+        .withColumn("spare", F.count("*").over(of_set) - needed)
         .withColumn("turn", F.row_number().over(of_set.orderBy("pos")))
         .where(F.col("turn") <= F.col("spare") + 1)
         .select("shingle", "key", "n", "length", "n_b", "length_b", "component")
@@ -227,7 +232,7 @@ def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
         left.withColumnRenamed("key", "a")
         .join(right, ["shingle", "n", "length", "n_b", "length_b"])
         .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
-        .select("a", "b", matches_needed("", "_b", percent).alias("needed"))
+        .select("a", "b", needed.alias("needed"))
         .distinct()
     )
     lists = materialize(listed.groupBy("key").agg(F.collect_list("shingle").alias("shingles")))

@@ -179,3 +179,12 @@ def test_empty_tables(spark):
     assert plan_mixture(spark.createDataFrame([], "doc_id long, source string, n_tokens long")).count() == 0
 
 
+
+
+def test_texts_around_one_passage_are_told_apart(spark):
+    """Many texts that share a passage, of which only a few are near copies."""
+    passage = words(60, 1)
+    texts = [" ".join(words(30, seed) + passage + words(30 + seed % 7, 1000 + seed)) for seed in range(150)]
+    texts += [text + " end" for text in texts[:20]] + [" ".join(passage)] * 3
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == plain_groups(texts, 5, 80)
