@@ -34,7 +34,7 @@ CLEAR = 0.2
 def trigrams(text: str | None) -> np.ndarray:
     """The buckets of the UTF-8 byte trigrams of a text's words; none if it has no letter."""
     words = NO_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):
         return np.empty(0, dtype=np.int64)
     raw = np.frombuffer(f" {words} ".encode("utf-8", "replace"), dtype=np.uint8).astype(np.uint32)
     mixed = (raw[:-2] * np.uint32(65599) + raw[1:-1]) * np.uint32(65599) + raw[2:]

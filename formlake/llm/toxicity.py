@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms that are markedly more or less frequent in toxic examples span a
-TF-IDF space. The examples in it are kept in an inverted index whose
-postings are cut into blocks of examples; each term knows its largest weight
-in each block. A search visits the blocks by falling upper bound and stops
-when no later block can beat the k-th best example, so its result is that of
-a full comparison. The neighbours vote with their cosine as weight and are
-returned as evidence.
+Every term of the examples spans a TF-IDF space in which a term weighs more
+the better it tells toxic examples from the others. The examples are kept in
+an inverted index. A search adds up the postings of a text's rare terms. Those
+of frequent terms are cut into blocks of examples with a known largest weight,
+and are only read for examples that these bounds could still bring among the
+k best, so the result is that of a full comparison. The neighbours vote with
+their cosine as weight and are returned as evidence.
 """
 
 from __future__ import annotations
@@ -26,90 +26,103 @@ from formlake.session import materialize
 
 WORDS = re.compile(r"[^\W\d_]+")
 BLOCK = 64
-#: Scores that a task remembers before it starts afresh.
-MEMORY = 50_000
+#: A term in more than one of so many examples is frequent.
+FREQUENT = 16
 
 
 def terms_of(text: str | None) -> Counter:
     return Counter(WORDS.findall((text or "").lower()))
 
 
+def spans(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all spans that start at ``first``, one span after the other."""
+    return np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
 @dataclass
 class ExampleIndex:
-    """``places`` (in their block) and ``weights`` are the postings, by term and then by example.
+    """``terms`` numbers the terms, and ``importance`` is what each weighs.
 
-    Those of term t in block b are the ones from ``starts[t, b]`` up to
-    ``starts[t, b + 1]``; the largest weight among them is ``peaks[t, b]``.
+    The postings of rare term t are ``examples`` and ``weights`` from
+    ``starts[t]`` on. A frequent one has a row in ``rows``, with its weight in
+    every example, and in ``peaks``, with the largest in each block of them.
     """
 
-    idf: dict[str, float]
+    terms: dict[str, int]
+    importance: np.ndarray
     ids: list
     labels: np.ndarray
-    terms: dict[str, int]
-    places: np.ndarray
-    weights: np.ndarray
     starts: np.ndarray
+    examples: np.ndarray
+    weights: np.ndarray
+    row_of: np.ndarray
+    rows: np.ndarray
     peaks: np.ndarray
     base_rate: float
     empty_rate: float
 
     @classmethod
-    def build(cls, idf: dict[str, float], examples: list[tuple[object, int, dict[str, int]]]) -> ExampleIndex:
-        """From (id, label, term counts) rows; those without a term of ``idf``
-        only count towards the score of such texts."""
-        rows = [(i, label, weighted(counts, idf)) for i, label, counts in examples]
+    def build(cls, terms: dict[str, int], importance: np.ndarray, examples: list[tuple[object, int, np.ndarray, np.ndarray]]) -> ExampleIndex:
+        """From (id, label, numbers of terms, counts) rows; those without a term
+        that matters only count towards the score of such texts."""
+        rows = [(i, label, *unit_vector(importance, np.asarray(at, dtype=np.int64), np.asarray(n))) for i, label, at, n in examples]
         # Examples with the same heaviest terms share blocks, so few blocks matter to a text.
-        filled = sorted((row for row in rows if row[2]), key=lambda row: sorted(row[2], key=lambda term: (-row[2][term], term)))
-        empty = [label for _, label, vector in rows if not vector]
-        terms = {term: at for at, term in enumerate(sorted(idf))}
-        entries = [(terms[term], place, weight) for place, (_, _, vector) in enumerate(filled) for term, weight in vector.items()]
-        of_term, places, weights = np.array(sorted(entries), dtype=float).reshape(-1, 3).T
-        n_blocks = -(-len(filled) // BLOCK)
-        cell = of_term.astype(np.int64) * n_blocks + places.astype(np.int64) // BLOCK
-        peaks = np.zeros(len(terms) * n_blocks)
-        np.maximum.at(peaks, cell, weights)
-        bounds = np.searchsorted(cell, np.arange(len(terms) * n_blocks + 1))
-        starts = bounds[np.arange(len(terms))[:, None] * n_blocks + np.arange(n_blocks + 1)].astype(np.int32)
-        base = (sum(label for _, label, _ in rows) + 0.5) / (len(rows) + 1)
-        none = (sum(empty) + base) / (len(empty) + 1)
-        labels = np.array([label for _, label, _ in filled])
+        filled = sorted((row for row in rows if len(row[2])), key=lambda row: tuple(row[2][np.argsort(-row[3], kind="stable")[:8]]))
+        empty = [label for _, label, at, _ in rows if not len(at)]
+        none = np.empty(0, dtype=np.int64)
+        term = np.concatenate([none, *[at for _, _, at, _ in filled]])
+        weights = np.concatenate([none.astype(float), *[w for *_, w in filled]])
+        example = np.repeat(np.arange(len(filled)), [len(at) for _, _, at, _ in filled])
+
+        frequent = np.flatnonzero(np.bincount(term, minlength=len(terms)) > len(filled) / FREQUENT)
+        row_of = np.full(len(terms), -1)
+        row_of[frequent] = np.arange(len(frequent))
+        dense = np.zeros((len(frequent), -(-len(filled) // BLOCK) * BLOCK))
+        often = row_of[term] >= 0
+        dense[row_of[term[often]], example[often]] = weights[often]
+        term, example, weights = term[~often], example[~often], weights[~often]
+        order = np.argsort(term, kind="stable")
+        base = (sum(label for _, label, _, _ in rows) + 0.5) / (len(rows) + 1)
         return cls(
-            idf, [i for i, _, _ in filled], labels, terms, places.astype(np.int64) % BLOCK, weights, starts, peaks.reshape(len(terms), n_blocks), base, none
+            terms=terms,
+            importance=importance,
+            ids=[i for i, *_ in filled],
+            labels=np.array([label for _, label, _, _ in filled]),
+            starts=np.searchsorted(term[order], np.arange(len(terms) + 1)),
+            examples=example[order],
+            weights=weights[order],
+            row_of=row_of,
+            rows=dense,
+            peaks=dense.reshape(len(frequent), -1, BLOCK).max(2, initial=0) if len(frequent) else np.zeros((0, dense.shape[1] // BLOCK)),
+            base_rate=base,
+            empty_rate=(sum(empty) + base) / (len(empty) + 1),
         )
 
-    def cosines(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples in ``blocks`` that share a term with a text: (places, cosines)."""
-        first = self.starts[terms[:, None], blocks]
-        lengths = self.starts[terms[:, None], blocks + 1] - first
-        term, block = np.nonzero(lengths)
-        first, lengths = first[term, block], lengths[term, block]
-        postings = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        row = np.repeat(block * BLOCK, lengths) + self.places[postings]
-        found = np.bincount(row, self.weights[postings] * np.repeat(weights[term], lengths), len(blocks) * BLOCK)
-        rows = np.flatnonzero(found)
-        return blocks[rows // BLOCK] * BLOCK + rows % BLOCK, np.round(found[rows], 12)
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        known = {self.terms[term]: n for term, n in counts.items() if term in self.terms}
+        return unit_vector(self.importance, np.fromiter(known, dtype=np.int64), np.fromiter(known.values(), dtype=np.int64))
 
     def nearest(self, counts: dict[str, int], k: int) -> list[tuple[float, int]]:
         """The k examples of highest cosine with a text: (cosine, place), best
         first, earlier examples first among equals. Examples that share no
         term are never returned."""
-        query = weighted(counts, self.idf)
-        terms = np.array([self.terms[term] for term in query], dtype=np.int64)
-        weights = np.array(list(query.values()))
-        bounds = weights @ self.peaks[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        places, scores = np.empty(0, dtype=np.int64), np.empty(0)
-        step = 8
-        while len(waiting):
-            more = self.cosines(terms, weights, waiting[:step])
-            places, scores = np.concatenate([places, more[0]]), np.concatenate([scores, more[1]])
-            waiting, step = waiting[step:], step * 2
-            if len(scores) >= k:
-                worst = np.partition(scores, -k)[-k]
-                waiting = waiting[bounds[waiting] >= worst - 1e-9]
-                places, scores = places[scores >= worst], scores[scores >= worst]
-        best = np.lexsort((places, -scores))[:k]
-        return [(float(scores[i]), int(places[i])) for i in best]
+        terms, weights = self.vector(counts)
+        rows = self.row_of[terms]
+        rare = rows < 0
+        first = self.starts[terms[rare]]
+        lengths = self.starts[terms[rare] + 1] - first
+        postings = spans(first, lengths)
+        scores = np.bincount(self.examples[postings], self.weights[postings] * np.repeat(weights[rare], lengths), self.rows.shape[1])
+
+        rows, weights = rows[~rare, None], weights[~rare]
+        bounds = np.repeat(weights @ self.peaks[rows[:, 0]], BLOCK)
+        # The best so far show how high a cosine must be.
+        ahead = np.argsort(-scores)[: 4 * k]
+        worst = np.sort(scores[ahead] + weights @ self.rows[rows, ahead])[-k:][0] if len(scores) >= k else 0
+        places = np.flatnonzero((scores + bounds > 0) & (scores + bounds >= worst - 1e-9))
+        found = np.round(scores[places] + weights @ self.rows[rows, places], 12)
+        best = np.lexsort((places, -found))[:k]
+        return [(float(found[i]), int(places[i])) for i in best if found[i] > 0]
 
     def score(self, counts: dict[str, int], k: int) -> tuple[float, list[dict]]:
         """The calibrated share of toxic neighbours, and the first three of them."""
@@ -122,16 +135,22 @@ class ExampleIndex:
         return float(score), [{"example_id": self.ids[p], "toxic": int(self.labels[p]), "cosine": c} for c, p in found[:3]]
 
 
-def weighted(counts: dict[str, int], idf: dict[str, float]) -> dict[str, float]:
-    """The TF-IDF vector of length 1 over the terms of ``idf``."""
-    raw = {term: (1 + np.log(n)) * idf[term] for term, n in counts.items() if term in idf}
-    length = np.sqrt(sum(w * w for w in raw.values()))
-    return {term: float(w / length) for term, w in raw.items()}
+def unit_vector(importance: np.ndarray, at: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that matter, ascending, and their TF-IDF weights, of length 1 together."""
+    order = np.argsort(at)
+    weights = (1 + np.log(n[order])) * importance[at[order]]
+    kept = weights > 0
+    return at[order][kept], weights[kept] / np.sqrt((weights**2).sum() or 1)
+
 
+def weigh_terms(examples: DataFrame) -> dict[str, float]:
+    """The inverse document frequency of every term of ``examples``, times how
+    telling it is.
 
-def telling_terms(examples: DataFrame, min_z: float, min_docs: int, max_terms: int) -> dict[str, float]:
-    """Terms whose share of toxic examples differs from their share of the
-    others by ``min_z`` standard errors, with their inverse document frequency."""
+    That is the squared number of standard errors between its share of the
+    toxic examples and its share of the others: zero for a term as frequent in
+    both.
+    """
     totals = examples.groupBy("label").count().toPandas().set_index("label")["count"]
     n1, n0 = float(totals.get(1, 0)), float(totals.get(0, 0))
     if not n1 or not n0:
@@ -145,18 +164,12 @@ def telling_terms(examples: DataFrame, min_z: float, min_docs: int, max_terms: i
             for label, counts in seen.items():
                 yield pd.DataFrame({"term": list(counts), "toxic": np.array([n * label for n in counts.values()], dtype="int64"), "docs": np.array(list(counts.values()), dtype="int64")})
 
-    share, rest = F.col("toxic") / n1, (F.col("docs") - F.col("toxic")) / n0
-    pooled = F.col("docs") / (n1 + n0)
     counted = examples.mapInPandas(document_frequencies, "term string, toxic long, docs long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
-    terms = (
-        counted.where(F.col("docs") >= min_docs)
-        .withColumn("z", F.abs(share - rest) / F.sqrt(pooled * (1 - pooled + 1e-9) * (1 / n1 + 1 / n0)))
-        .where(F.col("z") >= min_z)
-        .orderBy(F.desc("z"), "term")
-        .limit(max_terms)
-        .toPandas()
-    )
-    return {t: float(np.log((n1 + n0 + 1) / n)) for t, n in zip(terms["term"], terms["docs"], strict=True)}
+    terms = counted.toPandas().sort_values("term")
+    toxic, docs = terms["toxic"].to_numpy(), terms["docs"].to_numpy()
+    pooled = docs / (n1 + n0)
+    z2 = (toxic / n1 - (docs - toxic) / n0) ** 2 / (pooled * (1 - pooled + 1e-9) * (1 / n1 + 1 / n0))
+    return dict(zip(terms["term"], np.log((n1 + n0 + 1) / docs) * z2, strict=True))
 
 
 def fit_toxicity(
@@ -165,54 +178,45 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_examples: int = 30_000,
-    min_z: float = 6.0,
-    min_docs: int = 4,
-    max_terms: int = 2_000,
+    max_examples: int = 4_000,
 ) -> ExampleIndex:
     """An index of at most ``max_examples`` labelled documents outside fold 0.
 
-    Documents without a label, labels without a document and null labels are
-    ignored. With no example of one of the two kinds, every text gets the
-    share of toxic examples as its score.
+    All their terms are in it. Documents without a label, labels without a
+    document and null labels are ignored. With no example of one of the two
+    kinds, every text gets the share of toxic examples as its score.
     """
     sample = sample_labelled(labels, id_col, label_col, max_examples)
     texts = documents.selectExpr(f"`{id_col}` as row_id", f"`{text_col}` as text")
     examples = materialize(texts.join(F.broadcast(sample), "row_id").select("row_id", "label", "text"))
-    idf = telling_terms(examples, min_z, min_docs, max_terms)
+    weights = weigh_terms(examples)
+    terms = {term: at for at, term in enumerate(weights)}
+    shared = documents.sparkSession.sparkContext.broadcast(terms)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        terms = shared.value
         for batch in batches:
-            found = [{t: n for t, n in terms_of(text).items() if t in idf} for text in batch["text"]]
+            found = [{terms[t]: n for t, n in terms_of(text).items() if t in terms} for text in batch["text"]]
             yield pd.DataFrame({"row_id": batch["row_id"], "label": batch["label"], "terms": [list(x) for x in found], "counts": [list(x.values()) for x in found]})
 
     kind = documents.schema[id_col].dataType.simpleString()
-    rows = examples.mapInPandas(counted, f"row_id {kind}, label int, terms array<string>, counts array<int>").toPandas()
+    rows = examples.mapInPandas(counted, f"row_id {kind}, label int, terms array<int>, counts array<int>").toPandas()
     rows = rows.sort_values(["row_id", "label"], kind="stable")
-    return ExampleIndex.build(idf, [(i, y, dict(zip(t, c, strict=True))) for i, y, t, c in rows.itertuples(index=False)])
+    return ExampleIndex.build(terms, np.array(list(weights.values())), list(rows.itertuples(index=False, name=None)))
 
 
 def score_toxicity(documents: DataFrame, index: ExampleIndex, id_col: str = "doc_id", text_col: str = "text", k: int = 25) -> DataFrame:
     """(id, score, evidence) for every whole text.
 
-    A text without any telling term, a null or empty one included, gets the
-    share of toxic examples among examples of that kind, and no evidence.
-    Only the text is looked at. Every input row gives one row.
+    A text that shares no telling term with the examples, a null or empty one
+    included, gets the share of toxic examples among those without any term,
+    and no evidence. Only the text is looked at. Every input row gives one row.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index, known = shared.value, {}
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                counts = {term: n for term, n in terms_of(text).items() if term in index.idf}
-                key = frozenset(counts.items())
-                if key not in known:
-                    if len(known) >= MEMORY:
-                        known.clear()
-                    known[key] = index.score(counts, k)
-                found.append(known[key])
+            found = [shared.value.score(terms_of(text), k) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "score": [s for s, _ in found], "evidence": [e for _, e in found]})
 
     kind = documents.schema[id_col].dataType.simpleString()

@@ -12,7 +12,7 @@ from formlake.llm.common import fold_of, sample_labelled
 from formlake.llm.language_id import fit_languages, identify_languages
 from formlake.llm.nearest_vectors import nearest_vectors
 from formlake.llm.quality_classifier import fit_quality, text_statistics
-from formlake.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity, weighted
+from formlake.llm.toxicity import ExampleIndex, fit_toxicity, score_toxicity
 from formlake.llm.web_archives import read_archives, write_archives
 from formlake.session import scratch_folder
 
@@ -24,7 +24,7 @@ def invented(rng, syllables, n):
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["ba", "ko", "mi"], "bb": ["zu", "ter", "ein"], "cc": ["ción", "ll", "ez"]}
-    rows = [(i, lang, invented(rng, parts[lang], 40)) for i, lang in enumerate(sorted(parts) * 40)] + [(900, None, "ko mi ba komi"), (901, "aa", None), (902, "bb", " 12 !"), (903, "aa", "ba" * 60_000)]
+    rows = [(i, lang, invented(rng, parts[lang], 40)) for i, lang in enumerate(sorted(parts) * 40)] + [(900, None, "ko mi ba komi"), (901, "aa", None), (902, "bb", " 12 ½ ² Ⅷ!"), (903, "aa", "ba" * 60_000)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
     model = fit_languages(docs.where(fold_of(F.col("doc_id")) > 0))
     got = {r.doc_id: r for r in identify_languages(docs, model).collect()}
@@ -36,15 +36,20 @@ def test_languages_of_held_out_texts(spark):
 
 def test_nearest_examples_equal_a_full_comparison():
     rng = random.Random(2)
-    idf = {t: rng.uniform(1, 5) for t in "abcdefgh"}
-    examples = [(i, rng.randint(0, 1), {t: rng.randint(1, 4) for t in rng.sample("abcdefgh", rng.randint(0, 4))}) for i in range(700)]
-    index = ExampleIndex.build(idf, examples)
-    filled = [weighted(counts, idf) for _, _, counts in examples if counts]
+    importance = np.array([0.0, *(rng.uniform(1, 5) for _ in range(7))])
+    terms = {t: i for i, t in enumerate("abcdefgh")}
+
+    def weighted(counts):
+        raw = {t: (1 + np.log(n)) * importance[terms[t]] for t, n in counts.items() if importance[terms[t]]}
+        return {t: w / np.sqrt(sum(x * x for x in raw.values())) for t, w in raw.items()}
+
+    counts = [{t: rng.randint(1, 4) for t in rng.sample("abcdefgh", rng.randint(0, 4))} for _ in range(700)]
+    index = ExampleIndex.build(terms, importance, [(i, i % 2, [terms[t] for t in own], list(own.values())) for i, own in enumerate(counts)])
     for _ in range(50):
-        query = {t: rng.randint(1, 3) for t in rng.sample("abcdefgh", 3)}
-        own = weighted(query, idf)
-        full = sorted((round(sum(own.get(t, 0) * w for t, w in vector.items()), 12) for vector in filled), reverse=True)[:25]
-        assert [score for score, _ in index.nearest(query, 25)] == pytest.approx(full)
+        query = {t: rng.randint(1, 3) for t in rng.sample("abcdefghz", 3)}
+        own = weighted({t: n for t, n in query.items() if t != "z"})
+        full = sorted((round(sum(own.get(t, 0) * w for t, w in weighted(c).items()), 12) for c in counts), reverse=True)[:25]
+        assert [score for score, _ in index.nearest(query, 25)] == pytest.approx([score for score in full if score])
 
 
 def test_toxicity_of_held_out_texts(spark):
