@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 from formlake.llm.common import broadcast_if_small
 from formlake.session import materialize
 
+#: Buckets of the sketch, and the slices in which they are added up.
 SKETCH = 1 << 22
+SLICES = 64
 MOST_MATCHES = 4
 #: Sets with one rare shingle that are many enough to look for their centre first.
 CROWD = 10
@@ -110,20 +112,24 @@ def read_sets(texts: DataFrame, size: int) -> DataFrame:
 def add_sketches(sets: DataFrame) -> np.ndarray:
     """How often each bucket was met beyond chance, up to 65,535 times.
 
-    The counts of all tasks are added up on the executors in two steps; the
+    The counts of all tasks are added up slice by slice on the executors; the
     driver gets the short result.
     """
+    size = SKETCH // SLICES
 
-    def unpacked(task: int, rows: Iterator) -> Iterator[tuple[int, np.ndarray]]:
-        for row in rows:
-            yield task % 16, np.frombuffer(zlib.decompress(row[0]), dtype=np.uint32)
+    def sliced(row: tuple) -> Iterator[tuple[int, np.ndarray]]:
+        counts = np.frombuffer(zlib.decompress(row[0]), dtype=np.uint32)
+        for part in range(SLICES):
+            yield part, counts[part * size : (part + 1) * size].copy()
 
     def packed(total: np.ndarray) -> bytes:
         return zlib.compress(np.clip(total.astype(np.int64) - int(2 * total.mean()) - 1, 0, 65_535).astype(np.uint16).tobytes(), 1)
 
-    parts = sets.where("n < 0").select("sketch").rdd.mapPartitionsWithIndex(unpacked).reduceByKey(np.add, 16)
-    totals = parts.map(lambda part: (0, part[1])).reduceByKey(np.add, 1).values().map(packed).collect()
-    return np.frombuffer(zlib.decompress(totals[0]), dtype=np.uint16) if totals else np.zeros(SKETCH, dtype=np.uint16)
+    totals = sets.where("n < 0").select("sketch").rdd.flatMap(sliced).reduceByKey(np.add, SLICES).mapValues(packed).collect()
+    often = np.zeros(SKETCH, dtype=np.uint16)
+    for part, counts in totals:
+        often[part * size : (part + 1) * size] = np.frombuffer(zlib.decompress(counts), dtype=np.uint16)
+    return often
 
 
 def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:

@@ -162,7 +162,8 @@ def weigh_terms(examples: DataFrame) -> dict[str, float]:
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 seen[label].update(set(WORDS.findall((text or "").lower())))
             for label, counts in seen.items():
-                yield pd.DataFrame({"term": list(counts), "toxic": np.array([n * label for n in counts.values()], dtype="int64"), "docs": np.array(list(counts.values()), dtype="int64")})
+                if counts:
+                    yield pd.DataFrame({"term": list(counts), "toxic": np.array([n * label for n in counts.values()], dtype="int64"), "docs": np.array(list(counts.values()), dtype="int64")})
 
     counted = examples.mapInPandas(document_frequencies, "term string, toxic long, docs long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("docs").alias("docs"))
     terms = counted.toPandas().sort_values("term")
