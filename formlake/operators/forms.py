@@ -22,7 +22,7 @@ from formlake.functions.codes import (
     order_code_digits,
 )
 from formlake.functions.months import month_name
-from formlake.functions.numbers import TOLERANCE, parse_number
+from formlake.functions.numbers import PARSE_TYPE, TOLERANCE, parse_number
 from formlake.functions.text import casefold, strip_ws
 from formlake.sources.sheets import header_roles, present_value, sheet_cells
 
@@ -383,48 +383,100 @@ def landing_forms(files_scope: DataFrame) -> DataFrame:
     ).select("path", month_name(month).alias("mes"))
 
 
-def item_failures(items: DataFrame) -> DataFrame:
-    """First failing priced item of each form, in row order."""
-    parsed = with_parsed_numbers(priced_items(items))
-    reason = F.when(
-        F.col("q").isNull() | F.col("u").isNull() | F.col("t").isNull(), F.lit("NUMERO_INVALIDO")
-    ).when(F.abs(F.col("q") * F.col("u") - F.col("t")) > F.lit(TOLERANCE), F.lit("PRODUTO_DIVERGENTE"))
-    return (
-        parsed.withColumn("_reason", reason)
-        .groupBy("path")
-        .agg(
-            F.min(F.when(F.col("_reason").isNotNull(), F.struct("cell_row", "_reason"))).alias("_fail"),
-            F.count(F.lit(1)).alias("_priced"),
-        )
-    )
+# Columns of a form that extraction reads, and the sheet rows they are read in.
+FORM_COLUMNS = tuple(sorted({*layout.ITEM_COLUMNS.values(), *(c for c, _ in layout.FORM_HEADER_CELLS.values()), layout.FORM_CODE_CELL[0]}))
+FORM_ROWS = (
+    *sorted({layout.FORM_CODE_CELL[1], *(r for _, r in layout.FORM_HEADER_CELLS.values())}),
+    *range(layout.ITEM_FIRST_ROW, layout.ITEM_LAST_ROW + 1),
+)
+# A whole form as one row: the cells that extraction reads, by sheet row.
+FORM_SCHEMA = "path string, has_error boolean, has_osm boolean, rows array<struct<cell_row: int, {}>>".format(
+    ", ".join(f"{c}: string, {c}_kind: string" for c in FORM_COLUMNS)
+)
 
 
-def classify_forms(summary: DataFrame, items: DataFrame) -> DataFrame:
-    """Strict extraction verdict for every eligible landing form.
+def form_rows(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
+    """Every landing workbook as one row (``FORM_SCHEMA``).
 
-    Returns ``path, mes, codigo, reason, row`` with ``reason`` null for
-    accepted forms.
+    The cells that extraction reads are shuffled once, by file; at most a few
+    dozen rows of them belong to a form.
     """
-    eligible = landing_forms(summary.select("path"))
-    fails = item_failures(items)
-    j = eligible.join(summary.select("path", "has_error", "has_osm", "codigo"), "path").join(fails, "path", "left")
+    landing = cells.filter(under(prefix))
+    flags = landing.groupBy("path").agg(
+        F.bool_or(F.col("error").isNotNull()).alias("has_error"),
+        F.coalesce(F.bool_or(F.col("sheet") == layout.FORM_SHEET), F.lit(False)).alias("has_osm"),
+    )
+    wanted = landing.filter(
+        (F.col("sheet") == layout.FORM_SHEET) & F.col("cell_row").isin(*FORM_ROWS) & F.col("cell_col").isin(*FORM_COLUMNS)
+    ).select("path", "cell_row", "cell_col", present_value().alias("value"), "kind")
+    fields = []
+    for c in FORM_COLUMNS:
+        here = F.col("cell_col") == c
+        fields += [F.max(F.when(here, F.col("value"))).alias(c), F.max(F.when(here, F.col("kind"))).alias(f"{c}_kind")]
+    by_row = wanted.repartition("path").groupBy("path", "cell_row").agg(*fields)
+    rows = F.array_sort(F.collect_list(F.struct("cell_row", *[n for c in FORM_COLUMNS for n in (c, f"{c}_kind")])))
+    return flags.join(by_row.groupBy("path").agg(rows.alias("rows")), "path", "left")
+
+
+def judge_forms(forms: DataFrame) -> DataFrame:
+    """Strict extraction of every eligible form of ``forms`` (``FORM_SCHEMA``).
+
+    Returns ``path, mes, codigo``, the header fields, ``items`` (the priced
+    item rows with their numbers), and the ``reason`` for a rejection with the
+    sheet ``row`` at fault; both are null for an accepted form. A form is
+    judged from its own row alone.
+    """
+    month = path_month(layout.LANDING_PREFIX)
+    eligible = forms.filter(under(layout.LANDING_PREFIX) & month.isNotNull() & is_workbook() & ~is_temporary())
+    qtd, part, unit, total = (layout.ITEM_COLUMNS[name] for name in ("qtd", "part", "unit", "total"))
+
+    def at(column: str, row: int) -> Column:
+        return F.try_element_at(F.filter("rows", lambda r: r["cell_row"] == row), F.lit(1))[column]
+
+    priced = F.filter(
+        "rows",
+        lambda r: r["cell_row"].between(layout.ITEM_FIRST_ROW, layout.ITEM_LAST_ROW)
+        & r[total].isNotNull()
+        & ~numeric_zero(r[total], r[f"{total}_kind"]),
+    )
+    numbers = F.transform(
+        priced,
+        lambda r: F.struct(
+            r["cell_row"].alias("cell_row"), r[part].alias("part"),
+            parse_number(r[qtd]).alias("q"), parse_number(r[unit]).alias("u"), parse_number(r[total]).alias("t"),
+        ),
+    )
+
+    def unreadable(i: Column) -> Column:
+        return i["q"].isNull() | i["u"].isNull() | i["t"].isNull()
+
+    fault = F.try_element_at(
+        F.filter("items", lambda i: unreadable(i) | (F.abs(i["q"] * i["u"] - i["t"]) > F.lit(TOLERANCE))), F.lit(1)
+    )
+    read = eligible.select(
+        "path", month_name(month).alias("mes"), "has_error", "has_osm",
+        order_code(at(*layout.FORM_CODE_CELL)).alias("codigo"),
+        *[at(*cell).alias(name) for name, cell in layout.FORM_HEADER_CELLS.items()],
+        F.coalesce(numbers, F.array().cast("array<struct<cell_row: int, part: string, q: {0}, u: {0}, t: {0}>>".format(PARSE_TYPE))).alias("items"),
+    ).withColumn("fault", fault)
     reason = (
         F.when(F.col("has_error"), F.lit("LEITURA"))
         .when(~F.col("has_osm"), F.lit("SEM_ABA_OSM"))
         .when(F.col("codigo").isNull(), F.lit("SEM_CODIGO_H2"))
-        .when(F.col("_fail").isNotNull(), F.col("_fail")["_reason"])
-        .when(F.coalesce(F.col("_priced"), F.lit(0)) == 0, F.lit("SEM_ITEM"))
+        .when(F.col("fault").isNotNull(), F.when(unreadable(F.col("fault")), F.lit("NUMERO_INVALIDO")).otherwise(F.lit("PRODUTO_DIVERGENTE")))
+        .when(F.size("items") == 0, F.lit("SEM_ITEM"))
     )
-    row = F.when(
-        reason.isin("NUMERO_INVALIDO", "PRODUTO_DIVERGENTE"), F.col("_fail")["cell_row"]
-    ).cast("int")
-    return j.select("path", "mes", "codigo", reason.alias("reason"), row.alias("row"))
+    judged = read.withColumn("reason", reason)
+    row = F.when(F.col("reason").isin("NUMERO_INVALIDO", "PRODUTO_DIVERGENTE"), F.col("fault")["cell_row"])
+    return judged.withColumn("row", row).drop("has_error", "has_osm", "fault")
+
+
+def rejections(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("reason").isNotNull()).select("path", "reason", "row")
 
 
 def reject_invalid_forms(cells: DataFrame) -> DataFrame:
-    return classify_forms(form_summary(cells), extract_form_items(cells)).filter(
-        F.col("reason").isNotNull()
-    ).select("path", "reason", "row")
+    return rejections(judge_forms(form_rows(cells)))
 
 
 CANDIDATE_COLUMNS = (
@@ -434,47 +486,45 @@ CANDIDATE_COLUMNS = (
 )
 
 
+def order_columns() -> dict[str, Column]:
+    """The candidate columns of an accepted form, from ``judge_forms``.
+
+    One item keeps its part, quantity and price; several join their parts and
+    leave both null. The total sums the items.
+    """
+    single, first = F.size("items") == 1, F.try_element_at("items", F.lit(1))
+    total = F.aggregate("items", F.lit(0).cast("decimal(38,16)"), lambda total, i: (total + i["t"]).cast("decimal(38,16)"))
+    parts = F.when(single, first["part"]).otherwise(_parts_text(F.col("items")))
+    return dict(zip(CANDIDATE_COLUMNS, (
+        *map(F.col, ("path", "mes", "codigo", "prestador", "tipo", "controle", "defeito", "equipamento", "local", "servico")),
+        parts,
+        F.when(single, first["q"]).cast(OUT_DECIMAL),
+        F.when(single, first["u"]).cast(OUT_DECIMAL),
+        total.cast(OUT_DECIMAL),
+    )))
+
+
 def extract_landing_orders(cells: DataFrame) -> DataFrame:
     """Candidate order table: one row per accepted landing form (strict)."""
-    summary = form_summary(cells)
-    items = extract_form_items(cells)
-    return candidates_from(summary, items, classify_forms(summary, items))
+    accepted = judge_forms(form_rows(cells)).filter(F.col("reason").isNull())
+    return accepted.select(*[c.alias(name) for name, c in order_columns().items()])
 
 
-def candidates_from(summary: DataFrame, items: DataFrame, verdicts: DataFrame) -> DataFrame:
-    accepted = verdicts.filter(F.col("reason").isNull()).select(
-        "path", "mes", F.col("codigo").alias("formulario")
-    )
-    good = with_parsed_numbers(priced_items(items))
-    orders = consolidate(accepted, good)
-    return orders.join(summary.select(*HEADER_COLUMNS).drop("codigo"), "path").select(
-        "path",
-        "mes",
-        "formulario",
-        F.col("prestador").alias("prestador_solicitado"),
-        "tipo",
-        F.col("controle").alias("numero_controle"),
-        F.col("defeito").alias("descricao_defeito"),
-        F.col("equipamento").alias("area_equipamento"),
-        "local",
-        F.col("servico").alias("descricao_servico_realizado"),
-        F.col("pecas").alias("pecas_equipamentos_necessarios"),
-        "qtd",
-        "valor_unit",
-        "valor_total",
+def form_outcomes(forms: DataFrame) -> DataFrame:
+    """One row per eligible form of ``forms`` (``FORM_SCHEMA``): the columns of
+    its order if it is accepted, else the ``reason`` and ``item_row`` at fault."""
+    order = order_columns()
+    return judge_forms(forms).select(
+        order.pop("path"), "reason", F.col("row").alias("item_row"),
+        *[F.when(F.col("reason").isNull(), c).alias(name) for name, c in order.items()],
     )
 
 
 def extraction_lineage(cells: DataFrame) -> DataFrame:
     """For each accepted order: its file and the item rows it sums."""
-    items = extract_form_items(cells)
-    verdicts = classify_forms(form_summary(cells), items).filter(F.col("reason").isNull()).select(
-        "path", F.col("codigo").alias("formulario")
-    )
-    rows = priced_items(items).groupBy("path").agg(
-        F.array_sort(F.collect_list("cell_row")).alias("item_rows")
+    return judge_forms(form_rows(cells)).filter(F.col("reason").isNull()).select(
+        "path", F.col("codigo").alias("formulario"), F.transform("items", lambda i: i["cell_row"]).alias("item_rows")
     )
-    return verdicts.join(rows, "path")
 
 
 def audit_form_items(headers: DataFrame, items: DataFrame) -> DataFrame:
@@ -600,54 +650,36 @@ def compare_landing_to_legacy(scan: DataFrame, legacy: DataFrame) -> DataFrame:
 
 def extraction_summary(cells: DataFrame, scan: DataFrame) -> DataFrame:
     """Per month folder and for the year: accepted forms, value, multi-item
-    forms, repeated codes, failed and ignored files."""
-    summary = form_summary(cells)
-    all_items = extract_form_items(cells)
-    verdicts = classify_forms(summary, all_items)
-    accepted = candidates_from(summary, all_items, verdicts).select("path", "mes", "formulario", "valor_total")
-    items = priced_items(all_items).groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    acc = accepted.join(items, "path", "left")
-    failed = verdicts.filter(F.col("reason").isNotNull()).select("path", "mes")
-    ignored = scan.filter(
-        F.col("month").isNotNull() & F.col("file_class").isin("temporary", "invalid")
-    ).select("path", month_name("month").alias("mes"))
-
-    def per(scope_month: Column | None) -> DataFrame:
-        def scoped(df: DataFrame) -> DataFrame:
-            return df.groupBy("mes") if scope_month is not None else df.groupBy(F.lit(None).cast("string").alias("mes"))
-
-        a = scoped(acc).agg(
-            F.count(F.lit(1)).alias("forms"),
-            F.bround(F.sum("valor_total"), 2).cast("decimal(20,2)").alias("valor_total"),
-            F.count_if(F.col("_n") > 1).alias("multi_item"),
-        )
-        rep = (
-            acc.groupBy(*(["mes"] if scope_month is not None else []), "formulario")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            .filter(F.col("_c") > 1)
-        )
-        r = scoped(rep).agg(F.count(F.lit(1)).alias("repeated_codes"))
-        f = scoped(failed).agg(F.count(F.lit(1)).alias("failed"))
-        i = scoped(ignored).agg(F.count(F.lit(1)).alias("ignored"))
-        return a.join(r, "mes", "left").join(f, "mes", "left").join(i, "mes", "left") if scope_month is not None else (
-            a.select(
-                "mes", "forms", "valor_total", "multi_item",
-                r.select("repeated_codes").scalar().alias("repeated_codes"),
-                f.select("failed").scalar().alias("failed"),
-                i.select("ignored").scalar().alias("ignored"),
-            )
-        )
+    forms, repeated codes, failed and ignored files.
 
-    months = per(F.col("mes"))
-    year = per(None)
-    out = months.unionByName(year)
-    return out.select(
+    A month without an accepted form has no row; the year always has one.
+    """
+    accepted = F.col("reason").isNull()
+    judged = judge_forms(form_rows(cells)).select(
         "mes",
-        F.col("forms").cast("bigint"),
-        "valor_total",
-        F.col("multi_item").cast("bigint"),
-        F.coalesce(F.col("repeated_codes"), F.lit(0)).cast("bigint").alias("repeated_codes"),
-        F.coalesce(F.col("failed"), F.lit(0)).cast("bigint").alias("failed"),
-        F.coalesce(F.col("ignored"), F.lit(0)).cast("bigint").alias("ignored"),
+        F.when(accepted, F.col("codigo")).alias("code"),
+        accepted.cast("int").alias("forms"),
+        F.when(accepted, order_columns()["valor_total"]).alias("value"),
+        (accepted & (F.size("items") > 1)).cast("int").alias("multi"),
+        (~accepted).cast("int").alias("failed"),
+        F.lit(0).alias("ignored"),
+    )
+    left_out = scan.filter(F.col("month").isNotNull() & F.col("file_class").isin("temporary", "invalid"))
+    ignored = left_out.select(month_name("month").alias("mes"), F.lit(1).alias("ignored"))
+    measures = ("forms", "value", "multi", "failed", "ignored")
+    sums = [F.sum(m).alias(m) for m in measures]
+    by_code = judged.unionByName(ignored, allowMissingColumns=True).groupBy("mes", "code").agg(*sums)
+
+    def summed(codes: DataFrame, *scope: str) -> DataFrame:
+        return codes.groupBy(*scope).agg(*sums, F.count_if(F.col("code").isNotNull() & (F.col("forms") > 1)).alias("repeated"))
+
+    year = summed(by_code.groupBy("code").agg(*sums)).withColumn("mes", F.lit(None).cast("string"))
+    return summed(by_code, "mes").filter(F.col("forms") > 0).unionByName(year).select(
+        "mes",
+        F.coalesce("forms", F.lit(0)).cast("bigint").alias("forms"),
+        F.bround("value", 2).cast("decimal(20,2)").alias("valor_total"),
+        F.coalesce("multi", F.lit(0)).cast("bigint").alias("multi_item"),
+        F.col("repeated").cast("bigint").alias("repeated_codes"),
+        F.coalesce("failed", F.lit(0)).cast("bigint").alias("failed"),
+        F.coalesce("ignored", F.lit(0)).cast("bigint").alias("ignored"),
     )
-

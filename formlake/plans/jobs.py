@@ -1,5 +1,5 @@
-"""Jobs with side effects: snapshots, the idempotent Gold sink, the
-orchestrated forms-to-Gold run, workbook decoding and the landing stream.
+"""Jobs with side effects: the idempotent Gold sink, workbook decoding, star
+publishing and the landing stream.
 
 Every job writes below an output folder it is given (here a fresh folder
 under the session's checkpoint folder when run as a query), never over
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import layout
-from formlake.operators import forms, lineage, quality, reconcile, silver as silver_ops, warehouse
-from formlake.plans import checks, reports
+from formlake.operators import forms, quality, reconcile, warehouse
+from formlake.plans import reports
 from formlake.session import materialize, scratch_folder
 from formlake.sources import lake, snapshots, workbooks
 from formlake.streaming import landing_stream
@@ -24,6 +24,19 @@ def read_workbook_cells(spark: SparkSession, root: str) -> DataFrame:
     return workbooks.read_workbook_cells(lake.lake_files(spark, root))
 
 
+def rebuild_from_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """The annual orders straight from the form files, one outcome for each.
+
+    Accepted orders are written as a new candidate table and rejected files
+    with their reason beside it, in a new folder.
+    """
+    outcomes = materialize(forms.form_outcomes(workbooks.read_forms(lake.form_workbooks(spark, root))))
+    out = scratch_folder(spark, "workbook-orders")
+    outcomes.filter(F.col("reason").isNull()).select(*forms.CANDIDATE_COLUMNS).write.parquet(f"{out}/candidate")
+    outcomes.filter(F.col("reason").isNotNull()).select("path", "reason", "item_row").write.parquet(f"{out}/rejected")
+    return outcomes
+
+
 def lenient_candidates(cells: DataFrame) -> DataFrame:
     """The candidate table re-read leniently: every coded form in a month
     folder, parsed items summed, nothing rejected for arithmetic."""
@@ -55,130 +68,6 @@ def write_or_verify_gold(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.write_or_verify(gold, f"{out}/snapshot", f"{out}/evidence")
 
 
-def build_silver_job(spark: SparkSession, root: str, out_root: str, run_id: str) -> DataFrame:
-    """Silver as an immutable snapshot with its quarantine and evidence."""
-    cells = lake.cells(spark, root)
-    cand = materialize(silver_ops.typed_candidates(silver_ops.classified_rows(cells)))
-    rows = silver_ops.silver_from_candidates(cand)
-    quarantine = silver_ops.quarantine_from_candidates(cand)
-    folder = f"{out_root}/silver/{run_id}"
-    diffs = snapshots.write_snapshot(rows, f"{folder}/rows").count()
-    quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine")
-    summary = quality.silver_summary(rows).collect()
-    quarantined = quarantine.count()
-    status = layout.PASSED if diffs == 0 and quarantined == 0 else layout.FAILED
-    total = next((r for r in summary if r["grain"] == "total"), None)
-    record = {
-        "etapa": "AB04", "run_id": run_id, "status": status,
-        "linhas": total["rows"] if total else 0,
-        "os_distintas": total["distinct_keys"] if total else 0,
-        "custo_total_brl": str(total["valor_total_brl"]) if total else "0.00",
-        "cardinalidade_setor": {r["value"]: r["rows"] for r in summary if r["grain"] == "setor"},
-        "linhas_por_mes": {r["value"]: r["rows"] for r in summary if r["grain"] == "mes"},
-        "quarentena": quarantined,
-        "digest_linhas": snapshots.rows_digest(rows).collect()[0]["digest"],
-        "parquet": f"{folder}/rows",
-    }
-    snapshots.append_evidence(spark, f"{out_root}/evidence/AB04/{run_id}", record)
-    return spark.createDataFrame([(run_id, status, record["linhas"], quarantined)],
-                                 "run_id string, status string, rows bigint, quarantined bigint")
-
-
-STAGES = ("AB00", "AB01", "AB02", "AB03", "AB04", "GO01")
-
-
-def _stage_done(spark: SparkSession, out_root: str, stage: str, run_id: str) -> bool:
-    return snapshots.folder_exists(spark, f"{out_root}/evidence/{stage}/{run_id}")
-
-
-def run_forms_to_gold(spark: SparkSession, root: str, out_root: str | None = None, run_id: str = "run") -> DataFrame:
-    """Inventory, extraction, audit, sector check, Silver and Gold in order.
-
-    A run whose input fingerprint equals that of a finished earlier run in
-    ``out_root`` is reused instead of recomputed; a stopped run resumes,
-    skipping stages whose evidence was already written.
-    """
-    out_root = out_root or scratch_folder(spark, "forms-to-gold")
-    fp = audits_fingerprint(spark, root)
-    earlier = snapshots.read_evidence(spark, f"{out_root}/evidence/pipeline").filter(
-        (F.get_json_object("body", "$.fingerprint") == F.lit(fp))
-        & (F.get_json_object("body", "$.status") == F.lit(layout.PASSED))
-    ).select(F.get_json_object("body", "$.run_id").alias("run_id")).collect()
-    if earlier:
-        reused = max(r["run_id"] for r in earlier)
-        return spark.createDataFrame([(s, "REUTILIZADO", reused) for s in STAGES], "stage string, status string, run_id string")
-    c = lake.cells(spark, root)
-    results = []
-
-    def stage(name: str, compute) -> None:
-        if _stage_done(spark, out_root, name, run_id):
-            results.append((name, "RETOMADO", run_id))
-            return
-        status, extra = compute()
-        snapshots.append_evidence(spark, f"{out_root}/evidence/{name}/{run_id}",
-                                  {"etapa": name, "run_id": run_id, "status": status, **extra})
-        results.append((name, status, run_id))
-
-    def inventory():
-        scan = forms.scan_lake_files(lake.lake_files(spark, root))
-        legacy = forms.legacy_rows(c).count()
-        overall = forms.landing_inventory(scan, F.lit(legacy)).filter(F.col("folder").isNull()).collect()
-        valid = overall[0]["total_valid"] if overall else 0
-        no_code = forms.files_without_code(scan).count()
-        ok = valid == legacy and no_code == 0
-        return (layout.PASSED if ok else layout.FAILED), {"documentos_validos": valid, "linhas_anual": legacy}
-
-    def extraction():
-        cand = forms.extract_landing_orders(c)
-        snap = f"{out_root}/candidate/{run_id}"
-        diffs = snapshots.write_snapshot(cand, snap).count()
-        stored = spark.read.parquet(snap)
-        rejected = forms.reject_invalid_forms(c).count()
-        agg = stored.agg(F.count(F.lit(1)).alias("n"), F.sum("valor_total").alias("v")).collect()[0]
-        ok = diffs == 0 and rejected == 0
-        return (layout.PASSED if ok else layout.FAILED), {
-            "linhas_geradas": agg["n"], "valor_total_gerado": str(agg["v"]), "rejeitados": rejected,
-            "sha256_gerado": snapshots.rows_digest(stored).collect()[0]["digest"],
-        }
-
-    def stored_candidate() -> DataFrame:
-        # Later stages read the snapshot the extraction stage wrote.
-        return spark.read.parquet(f"{out_root}/candidate/{run_id}")
-
-    def audit():
-        n = reconcile.compare_candidates(stored_candidate(), lenient_candidates(c)).count()
-        return (layout.PASSED if n == 0 else layout.FAILED), {"divergencias": n}
-
-    def sector_check():
-        n = reconcile.validate_sector_classification(
-            stored_candidate(), quality.classified_records(c), checks.candidate_header_ok(c)
-        ).count()
-        return (layout.PASSED if n == 0 else layout.FAILED), {"divergencias": n}
-
-    def silver():
-        r = build_silver_job(spark, root, out_root, run_id).collect()[0]
-        return r["status"], {"linhas": r["rows"], "quarentena": r["quarantined"]}
-
-    def gold():
-        rows = spark.read.parquet(f"{out_root}/silver/{run_id}/rows")
-        out = snapshots.write_or_verify(warehouse.build_gold(rows), f"{out_root}/gold/{run_id}",
-                                        f"{out_root}/evidence/GO01-sink").collect()[0]
-        return (layout.PASSED if out["outcome"] != "REFUSED" else layout.FAILED), {"resultado": out["outcome"]}
-
-    for name, fn in zip(STAGES, (inventory, extraction, audit, sector_check, silver, gold)):
-        stage(name, fn)
-    passed = all(s in (layout.PASSED, "RETOMADO") for _, s, _ in results)
-    snapshots.append_evidence(spark, f"{out_root}/evidence/pipeline/{run_id}", {
-        "run_id": run_id, "fingerprint": fp, "status": layout.PASSED if passed else layout.FAILED,
-    })
-    return spark.createDataFrame(results, "stage string, status string, run_id string")
-
-
-def audits_fingerprint(spark: SparkSession, root: str) -> str:
-    manifest = lineage.file_manifest(lake.lake_files(spark, root))
-    return lineage.dataset_fingerprint(manifest).collect()[0]["fingerprint"]
-
-
 def stream_landing_forms(spark: SparkSession, root: str) -> DataFrame:
     """Run the landing stream over the cells table to completion and
     return the candidate table it maintains."""

@@ -76,3 +76,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     """
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/formlake-scratch/{name}-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, if ``spark.checkpoint.dir`` is set.
+
+    Otherwise it lasts as long as the session's own checkpoint folder.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/formlake-runs/{name}"

@@ -16,6 +16,7 @@ MIRROR_OBJECTS = "mirror_objects"
 ORDER_TAGS = "order_tags"
 LABEL_ALIASES = "label_aliases"
 EARLIER_ORDERS = "earlier_orders"
+FORM_WORKBOOKS = "form_workbooks"
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,3 +56,8 @@ def label_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 def earlier_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EARLIER_ORDERS)
+
+
+def form_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Form workbook files with their bytes: path, content."""
+    return read_table(spark, root, FORM_WORKBOOKS)

@@ -14,14 +14,18 @@ import io
 import re
 import sys
 import zipfile
+from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from formlake import layout
-from formlake.operators.forms import is_temporary, is_workbook, under
+from formlake.operators.forms import FORM_COLUMNS, FORM_ROWS, FORM_SCHEMA, is_temporary, is_workbook, under
 
 CELLS_SCHEMA = (
     "path string, sheet string, cell_row int, cell_col string, value string, kind string, error string"
@@ -48,14 +52,14 @@ def _elements(z: zipfile.ZipFile, part: str, tag: str, *emptied: str):
 
 def _number_text(raw: str) -> str:
     """Shortest decimal text of a stored number (``21.0`` -> ``21``)."""
-    f = float(raw)
-    if f.is_integer() and abs(f) < 1e16:
-        return str(int(f))
-    return repr(f)
+    text = format(Decimal(repr(float(raw))), "f")
+    return text.removesuffix(".0")
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """The text of a string item, whole or in formatted runs; reading aids are left out."""
+    parts = (part if part.tag == f"{_MAIN}t" else part.find(f"{_MAIN}t") for part in node if part.tag in (f"{_MAIN}t", f"{_MAIN}r"))
+    return "".join(part.text or "" for part in parts if part is not None)
 
 
 def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -70,42 +74,63 @@ def _sheet_targets(z: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    part = "xl/sharedStrings.xml"
+    return [_text_of(si) for si in _elements(z, part, f"{_MAIN}si")] if part in z.namelist() else []
+
+
+def _sheet_cells(z: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple]:
+    """(row, col, value, kind) of each cell of a sheet; a formula counts as its stored result."""
+    for c in _elements(z, part, f"{_MAIN}c", f"{_MAIN}row"):
+        m = _REF.match(c.get("r", ""))
+        if not m:
+            continue
+        stored = c.get("t", "n")
+        v = c.find(f"{_MAIN}v")
+        if stored == "inlineStr":
+            node = c.find(f"{_MAIN}is")
+            value, kind = (_text_of(node), "text") if node is not None else (None, "empty")
+        elif v is None or v.text is None:
+            value, kind = None, "empty"
+        elif stored == "s":
+            value, kind = shared[int(v.text)], "text"
+        elif stored == "b":
+            value, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
+        elif stored == "n":
+            value, kind = _number_text(v.text), "number"
+        else:
+            value, kind = v.text, "text"
+        yield int(m.group(2)), m.group(1), value, kind
+
+
 def decode_workbook(path: str, content: bytes) -> list[tuple]:
     """Rows of (path, sheet, row, col, value, kind, error) for one file."""
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as z:
-            shared = []
-            if "xl/sharedStrings.xml" in z.namelist():
-                for si in _elements(z, "xl/sharedStrings.xml", f"{_MAIN}si"):
-                    shared.append(_text_of(si))
-            rows = []
-            for sheet, part in _sheet_targets(z):
-                for c in _elements(z, part, f"{_MAIN}c", f"{_MAIN}row"):
-                    m = _REF.match(c.get("r", ""))
-                    if not m:
-                        continue
-                    col, row = m.group(1), int(m.group(2))
-                    kind_attr = c.get("t", "n")
-                    v = c.find(f"{_MAIN}v")
-                    if kind_attr == "inlineStr":
-                        node = c.find(f"{_MAIN}is")
-                        value, kind = (_text_of(node), "text") if node is not None else (None, "empty")
-                    elif v is None or v.text is None:
-                        value, kind = None, "empty"
-                    elif kind_attr == "s":
-                        value, kind = shared[int(v.text)], "text"
-                    elif kind_attr in ("str", "e"):
-                        value, kind = v.text, "text"
-                    elif kind_attr == "b":
-                        value, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
-                    else:
-                        value, kind = _number_text(v.text), "number"
-                    rows.append((path, sheet, row, col, value, kind, None))
-            return rows
+            shared = _shared_strings(z)
+            return [(path, sheet, *cell, None) for sheet, part in _sheet_targets(z) for cell in _sheet_cells(z, part, shared)]
     except Exception as exc:  # any unreadable file becomes an error record
         return [(path, None, None, None, None, None, f"{type(exc).__name__}: {exc}")]
 
 
+def decode_form(path: str, content: bytes) -> dict:
+    """One form file as a row of ``FORM_SCHEMA``; only its form sheet is read."""
+    rows: dict[int, dict] = {}
+    has_osm = False
+    try:
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            parts = [part for sheet, part in _sheet_targets(z) if sheet == layout.FORM_SHEET]
+            shared = _shared_strings(z) if parts else []
+            for part in parts:
+                for row, col, value, kind in _sheet_cells(z, part, shared):
+                    has_osm = True
+                    if row in FORM_ROWS and col in FORM_COLUMNS:
+                        rows.setdefault(row, {"cell_row": row}).update({col: value, f"{col}_kind": kind})
+    except Exception:  # the outcome names the file as unreadable
+        return {"path": path, "has_error": True, "has_osm": False, "rows": None}
+    return {"path": path, "has_error": False, "has_osm": has_osm, "rows": [rows[row] for row in sorted(rows)]}
+
+
 def _decode_batches(batches):
     names = ["path", "sheet", "cell_row", "cell_col", "value", "kind", "error"]
     types = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.string(), pa.string(), pa.string()]
@@ -128,3 +153,21 @@ def read_workbook_cells(files: DataFrame, prefix: str = layout.LANDING_PREFIX) -
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     wb = files.filter(under(prefix) & is_workbook() & ~is_temporary()).select("path", "content")
     return wb.mapInArrow(_decode_batches, CELLS_SCHEMA)
+
+
+def read_forms(files: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFrame:
+    """Every landing form file (lock files excluded) as one row (``FORM_SCHEMA``).
+
+    Each file is read where its bytes are, so no cell is shuffled. A file that
+    can't be read as a workbook is marked, whatever its name says it is.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    forms = files.filter(under(prefix) & is_workbook() & ~is_temporary()).select("path", "content")
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path"), batch.column("content")):
+                yield pa.RecordBatch.from_pylist([decode_form(path.as_py(), content.as_py() or b"")], schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(FORM_SCHEMA))
+    return forms.mapInArrow(decoded, FORM_SCHEMA)

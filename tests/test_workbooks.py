@@ -1,7 +1,10 @@
 import io
 import zipfile
 
-from formlake.sources.workbooks import decode_workbook, read_workbook_cells
+from decimal import Decimal
+
+from formlake.operators.forms import form_outcomes
+from formlake.sources.workbooks import decode_workbook, read_forms, read_workbook_cells
 
 WB = """<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
  xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
@@ -17,13 +20,13 @@ SHEET = """<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/200
 </sheetData></worksheet>"""
 
 
-def workbook_bytes() -> bytes:
+def workbook_bytes(sheet: str = SHEET, tab: str = "OSM") -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", WB)
+        z.writestr("xl/workbook.xml", WB.replace("OSM", tab))
         z.writestr("xl/_rels/workbook.xml.rels", RELS)
         z.writestr("xl/sharedStrings.xml", SHARED)
-        z.writestr("xl/worksheets/sheet1.xml", SHEET)
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
     return buf.getvalue()
 
 
@@ -51,3 +54,32 @@ def test_job_decodes_landing_files(spark):
     assert len([c for c in cells if c["path"].endswith("/a.xlsx")]) == 7
     errors = [c for c in cells if c["error"]]
     assert [c["path"].split("/")[-1] for c in errors] == ["b.xlsx"]
+
+
+def test_every_form_file_has_one_outcome(spark):
+    stored = "<f>A36*H36</f><v>21</v>"
+    files = {
+        "good.xlsx": workbook_bytes(),
+        "UPPER.XLSM": workbook_bytes(SHEET.replace("10.5<", "10.50000<")),
+        "uncalculated.xlsx": workbook_bytes(SHEET.replace(stored, "<f>A36*H36</f>")),
+        "error.xlsx": workbook_bytes(SHEET.replace(f"<c r=\"J36\">{stored}", "<c r=\"J36\" t=\"e\"><v>#VALUE!</v>")),
+        "product.xlsx": workbook_bytes(SHEET.replace("<v>21</v>", "<v>21.01</v>")),
+        "no_code.xlsx": workbook_bytes(SHEET.replace("H2", "G2")),
+        "other_tab.xlsx": workbook_bytes(tab="Plan1"),
+        "cut.xlsx": workbook_bytes()[:300],
+        "empty.xlsx": b"",
+        "~$lock.xlsx": b"",
+        "photo.jpg": b"x",
+    }
+    rows = [(f"datalake/00_landing/02_FEVEREIRO_2022/{name}", bytearray(content)) for name, content in files.items()]
+    rows += [("datalake/00_landing/13_PENDENTES_2022/a.xlsx", bytearray(workbook_bytes()))]
+    got = {r["path"].split("/")[-1]: r for r in form_outcomes(read_forms(spark.createDataFrame(rows, "path string, content binary"))).collect()}
+    assert {name: (r["reason"], r["item_row"]) for name, r in got.items()} == {
+        "good.xlsx": (None, None), "UPPER.XLSM": (None, None), "uncalculated.xlsx": ("SEM_ITEM", None), "error.xlsx": ("NUMERO_INVALIDO", 36),
+        "product.xlsx": ("PRODUTO_DIVERGENTE", 36), "no_code.xlsx": ("SEM_CODIGO_H2", None), "other_tab.xlsx": ("SEM_ABA_OSM", None),
+        "cut.xlsx": ("LEITURA", None), "empty.xlsx": ("LEITURA", None),
+    }
+    good = got["good.xlsx"]
+    assert (good["mes"], good["formulario"], good["pecas_equipamentos_necessarios"]) == ("FEVEREIRO", "OSM.MQ/EQ-7F2", "eixo")
+    assert (good["qtd"], good["valor_unit"], good["valor_total"]) == (Decimal(2), Decimal("10.5"), Decimal(21))
+    assert got["product.xlsx"]["mes"] is None and got["product.xlsx"]["valor_total"] is None
