@@ -25,20 +25,18 @@ def _zero() -> Column:
 
 
 def distribution_by_dimension(silver: DataFrame) -> DataFrame:
+    """Orders and value by type and by sector, each with a total row marked as such."""
     total = silver.agg(F.count(F.lit(1)).alias("n"), F.sum("valor_total_brl").alias("v"))
     all_n = total.select("n").scalar()
     all_v = total.select("v").scalar()
+    figures = [F.count(F.lit(1)).cast("bigint").alias("os"), F.sum("valor_total_brl").cast(MONEY).alias("valor_brl")]
     parts = []
     for dim in ("tipo", "setor"):
-        g = silver.rollup(dim).agg(
-            F.count(F.lit(1)).alias("os"),
-            F.sum("valor_total_brl").cast(MONEY).alias("valor_brl"),
-            F.grouping(dim).alias("_g"),
-        )
-        parts.append(g.select(F.lit(dim).alias("dimensao"), F.col(dim).alias("valor"), "os", "valor_brl"))
-    rows = parts[0].unionByName(parts[1])
-    return rows.select(
-        "dimensao", "valor", F.col("os").cast("bigint"), "valor_brl",
+        groups = silver.groupBy(F.col(dim).alias("valor")).agg(*figures).withColumn("total", F.lit(False))
+        whole = silver.agg(*figures).select(F.lit(None).cast("string").alias("valor"), "*", F.lit(True).alias("total"))
+        parts.append(groups.unionByName(whole).withColumn("dimensao", F.lit(dim)))
+    return parts[0].unionByName(parts[1]).select(
+        "dimensao", "valor", "total", "os", "valor_brl",
         percent("os", all_n).alias("pct_os"),
         percent("valor_brl", all_v).alias("pct_valor"),
     )
@@ -247,12 +245,12 @@ def drill_down(maint: DataFrame, labels: DataFrame) -> DataFrame:
     """Monthly subtotals of the chosen labels and their share of all value."""
     all_v = maint.agg(F.sum("valor_total_brl")).scalar()
     chosen = maint.join(labels, "area_equipamento_original", "left_semi")
-    g = chosen.rollup("mes_numero").agg(
-        F.count(F.lit(1)).alias("os"), F.sum("valor_total_brl").cast(MONEY).alias("valor_brl"),
-    )
-    return g.select(
-        F.col("mes_numero").cast("tinyint"), F.col("os").cast("bigint"), "valor_brl",
-        percent("valor_brl", all_v).alias("pct_valor_populacao"),
+    figures = [F.count(F.lit(1)).cast("bigint").alias("os"), F.sum("valor_total_brl").cast(MONEY).alias("valor_brl")]
+    months = chosen.groupBy("mes_numero").agg(*figures)
+    # A global aggregate gives the total row even if no label was found.
+    total = chosen.agg(*figures).select(F.lit(None).alias("mes_numero"), "os", F.coalesce("valor_brl", _zero()).alias("valor_brl"))
+    return months.unionByName(total).select(
+        F.col("mes_numero").cast("tinyint"), "os", "valor_brl", percent("valor_brl", all_v).alias("pct_valor_populacao")
     )
 
 

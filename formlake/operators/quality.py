@@ -7,6 +7,8 @@ every problem instead of stopping at the first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,6 @@ def check_domains(records: DataFrame) -> DataFrame:
     folded_ok = F.coalesce(casefold(setor).isin(list(layout.SECTORS)), F.lit(False))
     entries = F.array(
         F.struct(F.lit("mes").alias("field"), F.lit("strict").alias("mode"), mes.alias("value"), month_ok.alias("ok")),
-        F.struct(F.lit("mes").alias("field"), F.lit("folded").alias("mode"), mes.alias("value"), month_ok.alias("ok")),
         F.struct(F.lit("setor").alias("field"), F.lit("strict").alias("mode"), setor.alias("value"), strict_ok.alias("ok")),
         F.struct(F.lit("setor").alias("field"), F.lit("folded").alias("mode"), setor.alias("value"), folded_ok.alias("ok")),
     )
@@ -238,19 +239,55 @@ def duplicate_keys(source: str, df: DataFrame, key: Column, where: Column) -> Da
     )
 
 
-def findings_gate(counts: dict[str, DataFrame]) -> DataFrame:
-    """One row per check with its finding count, plus the ALL verdict row."""
-    rows = None
-    for name, df in counts.items():
-        part = df.agg(F.count(F.lit(1)).cast("bigint").alias("findings")).select(
-            F.lit(name).alias("check"), "findings"
-        )
-        rows = part if rows is None else rows.unionByName(part)
-    total = rows.agg(F.sum("findings").cast("bigint").alias("findings")).select(
-        F.lit("ALL").alias("check"), "findings"
-    )
-    verdict = F.when(F.col("check") == "ALL", F.when(F.col("findings") == 0, F.lit(layout.PASSED)).otherwise(F.lit(layout.FAILED)))
-    return rows.unionByName(total).select("check", "findings", verdict.alias("verdict"))
+FINDING = ("stage", "check_name", "rule", "formulario", "source", "row_number", "field", "expected", "actual")
+
+
+def as_findings(found: DataFrame, stage: str, check: str, source: str | Column, **columns: str | Column) -> DataFrame:
+    """The rows of a check in the columns of ``FINDING``.
+
+    ``columns`` says where a column comes from if not from one of its own
+    name. What the check doesn't tell is null.
+    """
+    known = {c: F.col(c) for c in FINDING if c in found.columns} | {c: F.col(x) if isinstance(x, str) else x for c, x in columns.items()}
+    known |= {"stage": F.lit(stage), "check_name": F.lit(check), "source": F.lit(source) if isinstance(source, str) else source}
+    return found.select(*[known.get(c, F.lit(None)).cast("int" if c == "row_number" else "string").alias(c) for c in FINDING])
+
+
+def silver_findings(records: DataFrame, silver: DataFrame, source: str = layout.CLASSIFIED_PATH) -> DataFrame:
+    """Every reason why rows of the classified sheet are not sound Silver rows."""
+    stage = "AB04"
+    repeated = duplicate_keys("classified", records, F.col("formulario"), F.col("row_number"))
+    parts = [
+        as_findings(check_key_format(records), stage, "check_key_format", source, rule=F.lit("CHAVE_INVALIDA"), actual="formulario"),
+        as_findings(
+            check_domains(records).filter(F.col("mode") == "strict"), stage, "check_domains", source, rule=F.lit("FORA_DO_DOMINIO"), actual="value"
+        ),
+        as_findings(
+            check_paired_nulls(records), stage, "check_paired_nulls", source,
+            rule=F.lit("QTD_PRECO_PARCIAL"), actual=F.to_json(F.struct("qtd", "valor_unit")),
+        ),
+        as_findings(
+            check_line_totals(silver).filter(F.col("mode") == "silver"), stage, "check_line_totals", source,
+            rule=F.lit("PRODUTO_DIVERGENTE"), formulario="formulario_os", expected="product", actual="valor_total_brl",
+        ),
+        as_findings(
+            repeated, stage, "duplicate_keys", source, rule=F.lit("FORMULARIO_REPETIDO"), expected=F.lit("1"), actual=F.array_join("locations", ", ")
+        ),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+SILVER_CHECKS = ("check_key_format", "check_domains", "check_paired_nulls", "check_line_totals", "duplicate_keys")
+
+
+def findings_gate(findings: DataFrame, checks: tuple[str, ...] = SILVER_CHECKS) -> DataFrame:
+    """The number of ``findings`` of each check, and the verdict over all of them."""
+    figures = [F.count_if(F.col("check_name") == c).cast("bigint").alias(c) for c in checks]
+    counted = findings.agg(*figures)
+    total = reduce(Column.__add__, [F.col(c) for c in checks])
+    verdict = F.when(total == 0, F.lit(layout.PASSED)).otherwise(F.lit(layout.FAILED))
+    rows = [F.struct(F.lit(c).alias("check"), F.col(c).alias("findings"), F.lit(None).cast("string").alias("verdict")) for c in checks]
+    return counted.select(F.inline(F.array(*rows, F.struct(F.lit("ALL").alias("check"), total.alias("findings"), verdict.alias("verdict")))))
 
 
 def sample_findings(findings: DataFrame, n: int = 100) -> DataFrame:

@@ -105,67 +105,48 @@ def validate_sector_classification(candidate: DataFrame, records: DataFrame, hea
     ``header_ok`` has one row with ``ok``: the classified header equals the
     candidate header with ``setor`` added once.
     """
-    finding_cols = ["rule", "formulario", "row_number", "field", "expected", "actual"]
-
-    header = header_ok.filter(~F.col("ok")).select(
-        F.lit("CABECALHO_DIVERGENTE").alias("rule"), F.lit(None).cast("string").alias("formulario"),
-        F.lit(1).alias("row_number"), F.lit(None).cast("string").alias("field"),
-        F.lit(None).cast("string").alias("expected"), F.lit(None).cast("string").alias("actual"),
-    )
     rows = records.filter(~F.col("all_blank")).withColumn("_key", strip_ws("formulario"))
-    cand = candidate.withColumn("_key", F.col("formulario"))
-    c_counts = cand.groupBy("_key").agg(F.count(F.lit(1)).alias("_cn"), F.min("path").alias("_cpath"))
-    s_counts = rows.groupBy("_key").agg(F.count(F.lit(1)).alias("_sn"), F.min("row_number").alias("_srow"))
-    keys = c_counts.join(s_counts, "_key", "full_outer")
-    one_side = keys.filter(F.col("_cn").isNull() | F.col("_sn").isNull()).select(
-        F.when(F.col("_sn").isNull(), F.lit("SEM_CLASSIFICACAO")).otherwise(F.lit("SEM_CORRESPONDENCIA")).alias("rule"),
-        F.col("_key").alias("formulario"), F.col("_srow").cast("int").alias("row_number"),
-        F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("expected"),
-        F.lit(None).cast("string").alias("actual"),
-    )
-    repeated = keys.select(
-        "_key", "_srow",
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("_cn") > 1, F.lit("candidato")), F.when(F.col("_sn") > 1, F.lit("planilha"))
-        ))).alias("_side"),
-    ).select(
-        F.lit("FORMULARIO_REPETIDO").alias("rule"), F.col("_key").alias("formulario"),
-        F.when(F.col("_side") == "planilha", F.col("_srow")).cast("int").alias("row_number"),
-        F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("expected"),
-        F.col("_side").alias("actual"),
+    # Each side becomes one row per key: how often it occurs, and a row to compare if once.
+    ours = candidate.groupBy(F.col("formulario").alias("_key")).agg(
+        F.count(F.lit(1)).alias("_cn"), F.min_by(F.struct(*[c for _, c, _, _ in SHARED_FIELDS]), "path").alias("_c")
     )
-    unique = keys.filter((F.col("_cn") == 1) & (F.col("_sn") == 1)).select("_key")
-    both = cand.join(unique, "_key", "left_semi").join(
-        rows.join(unique, "_key", "left_semi").select(
-            "_key", "row_number", *[F.col(a).alias(f"a_{a}") for _, _, a, _ in SHARED_FIELDS]
-        ),
-        "_key",
+    theirs = rows.groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_sn"), F.min("row_number").cast("int").alias("_row"),
+        F.min_by(F.struct(*[a for _, _, a, _ in SHARED_FIELDS]), "row_number").alias("_s"),
     )
-    entries = []
+    both = ours.join(theirs, "_key", "full_outer")
+
+    def finding(found: Column, rule: str, row=None, field=None, expected=None, actual=None) -> Column:
+        text = [F.lit(None).cast("string") if v is None else v for v in (field, expected, actual)]
+        row = F.lit(None).cast("int") if row is None else row
+        return F.when(F.coalesce(found, F.lit(False)), F.struct(
+            F.lit(rule).alias("rule"), row.alias("row_number"), *[v.alias(n) for v, n in zip(text, ("field", "expected", "actual"))]
+        ))
+
+    row = F.col("_row")
+    found = [
+        finding(F.col("_sn").isNull(), "SEM_CLASSIFICACAO"),
+        finding(F.col("_cn").isNull(), "SEM_CORRESPONDENCIA", row),
+        finding(F.col("_cn") > 1, "FORMULARIO_REPETIDO", actual=F.lit("candidato")),
+        finding(F.col("_sn") > 1, "FORMULARIO_REPETIDO", row, actual=F.lit("planilha")),
+    ]
+    once = (F.col("_cn") == 1) & (F.col("_sn") == 1)
     for header_name, cand_col, alias, numeric in SHARED_FIELDS:
-        e = F.col(cand_col)
-        a = F.col(f"a_{alias}")
-        if numeric:
-            an = a.try_cast("decimal(38,18)")
-            equal = (e.isNull() & a.isNull()) | F.coalesce(e == an, F.lit(False))
-            etext = decimal_text(e)
-        else:
-            etext = _text(e)
-            equal = F.coalesce(etext == a, F.lit(False)) | (etext.isNull() & a.isNull())
-        entries.append(F.struct(F.lit(header_name).alias("field"), etext.alias("expected"), a.alias("actual"), equal.alias("eq")))
-    changed = both.select("_key", "row_number", F.inline(F.array(*entries))).filter(~F.col("eq")).select(
-        F.lit("CAMPO_MODIFICADO").alias("rule"), F.col("_key").alias("formulario"),
-        F.col("row_number").cast("int").alias("row_number"), "field", "expected", "actual",
+        e, a = F.col("_c")[cand_col], F.col("_s")[alias]
+        text = decimal_text(e) if numeric else _text(e)
+        same = F.coalesce(e == a.try_cast("decimal(38,18)"), F.lit(False)) | (e.isNull() & a.isNull()) if numeric else text.eqNullSafe(a)
+        found.append(finding(once & ~same, "CAMPO_MODIFICADO", row, F.lit(header_name), text, a))
+    of_keys = both.select(F.col("_key").alias("formulario"), F.inline(F.array_compact(F.array(*found))))
+
+    bad_sector = ~F.coalesce(casefold(strip_ws("setor")).isin(list(layout.SECTORS)), F.lit(False))
+    of_rows = rows.filter(bad_sector).select(
+        F.col("_key").alias("formulario"), F.lit("SETOR_INVALIDO").alias("rule"), F.col("row_number").cast("int").alias("row_number"),
+        F.lit("setor").alias("field"), F.lit(None).cast("string").alias("expected"), F.col("setor").alias("actual"),
+    )
+    header = header_ok.filter(~F.col("ok")).select(F.lit("CABECALHO_DIVERGENTE").alias("rule"), F.lit(1).alias("row_number"))
+    return of_keys.unionByName(of_rows).unionByName(header, allowMissingColumns=True).select(
+        "rule", "formulario", "row_number", "field", "expected", "actual"
     )
-    setor = rows.select(
-        F.lit("SETOR_INVALIDO").alias("rule"), F.col("_key").alias("formulario"),
-        F.col("row_number").cast("int").alias("row_number"), F.lit("setor").alias("field"),
-        F.lit(None).cast("string").alias("expected"), F.col("setor").alias("actual"),
-    ).filter(~F.coalesce(casefold(strip_ws("actual")).isin(list(layout.SECTORS)), F.lit(False)))
-    out = header
-    for part in (one_side, repeated, changed, setor):
-        out = out.unionByName(part)
-    return out.select(*finding_cols)
 
 
 def group_totals(df: DataFrame, count: Column, value: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from formlake.functions.text import strip_ws
 from formlake.operators import forms, quality, reconcile, warehouse
 from formlake.operators.silver import header_list
 from formlake.plans import reports
-from formlake.session import scratch_folder
+from formlake.session import materialize, scratch_folder
 from formlake.sources import lake, sheets
 
 
@@ -91,15 +93,37 @@ def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_findings_gate(spark: SparkSession, root: str) -> DataFrame:
-    recs = _records(spark, root)
-    silver = reports.silver_rows(spark, root)
-    return quality.findings_gate({
-        "check_key_format": quality.check_key_format(recs),
-        "check_domains": quality.check_domains(recs).filter(F.col("mode") == "strict"),
-        "check_paired_nulls": quality.check_paired_nulls(recs),
-        "check_line_totals": quality.check_line_totals(silver).filter(F.col("mode") == "silver"),
-        "duplicate_keys": _classified_duplicates(recs),
-    })
+    """The verdict over the stored findings of Silver typing."""
+    records = materialize(_records(spark, root))
+    return quality.findings_gate(stored_findings(quality.silver_findings(records, reports.silver_rows(spark, root))))
+
+
+def stored_findings(findings: DataFrame) -> DataFrame:
+    """``findings`` as a table of their own, written with the run's evidence."""
+    folder = scratch_folder(findings.sparkSession, "findings")
+    findings.write.parquet(folder)
+    return findings.sparkSession.read.parquet(folder)
+
+
+def findings_register(spark: SparkSession, root: str) -> DataFrame:
+    """Every finding of extraction, form audit, sector check and Silver typing, stored in one table."""
+    cells = lake.cells(spark, root)
+    judged = materialize(forms.judge_forms(forms.form_rows(cells)))
+    orders = judged.filter(F.col("reason").isNull()).select(*[c.alias(name) for name, c in forms.order_columns().items()])
+    records = materialize(_records(spark, root))
+    headers, items = materialize(forms.extract_form_headers(cells)), forms.extract_form_items(cells)
+    path = F.col("path")
+    parts = [
+        quality.as_findings(forms.rejections(judged), "AB01", "reject_invalid_forms", path, rule="reason", row_number="row"),
+        quality.as_findings(forms.audit_form_items(headers, items), "AB02", "audit_form_items", path, row_number="row"),
+        quality.as_findings(forms.check_filename_code(headers), "AB02", "check_filename_code", path, expected="h2_digits", actual="name_digits"),
+        quality.as_findings(
+            reconcile.validate_sector_classification(orders, records, candidate_header_ok(cells)),
+            "AB03", "validate_sector_classification", layout.CLASSIFIED_PATH,
+        ),
+        quality.silver_findings(records, reports.silver_rows(spark, root)),
+    ]
+    return stored_findings(reduce(DataFrame.unionByName, parts))
 
 
 def candidate_header_ok(cells: DataFrame) -> DataFrame:
