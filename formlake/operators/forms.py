@@ -421,8 +421,9 @@ def form_rows(cells: DataFrame, prefix: str = layout.LANDING_PREFIX) -> DataFram
 def judge_forms(forms: DataFrame) -> DataFrame:
     """Strict extraction of every eligible form of ``forms`` (``FORM_SCHEMA``).
 
-    Returns ``path, mes, codigo``, the header fields, ``items`` (the priced
-    item rows with their numbers), and the ``reason`` for a rejection with the
+    Returns ``path, mes, codigo``, the header fields, ``zeros`` (those of them
+    that are the number 0), ``items`` (the priced item rows with their
+    numbers), and the ``reason`` for a rejection with the
     sheet ``row`` at fault; both are null for an accepted form. A form is
     judged from its own row alone.
     """
@@ -453,10 +454,12 @@ def judge_forms(forms: DataFrame) -> DataFrame:
     fault = F.try_element_at(
         F.filter("items", lambda i: unreadable(i) | (F.abs(i["q"] * i["u"] - i["t"]) > F.lit(TOLERANCE))), F.lit(1)
     )
+    zeros = [F.when(numeric_zero(at(c, r), at(f"{c}_kind", r)), F.lit(name)) for name, (c, r) in layout.FORM_HEADER_CELLS.items()]
     read = eligible.select(
         "path", month_name(month).alias("mes"), "has_error", "has_osm",
         order_code(at(*layout.FORM_CODE_CELL)).alias("codigo"),
         *[at(*cell).alias(name) for name, cell in layout.FORM_HEADER_CELLS.items()],
+        F.array_compact(F.array(*zeros)).alias("zeros"),
         F.coalesce(numbers, F.array().cast("array<struct<cell_row: int, part: string, q: {0}, u: {0}, t: {0}>>".format(PARSE_TYPE))).alias("items"),
     ).withColumn("fault", fault)
     reason = (
@@ -504,10 +507,14 @@ def order_columns() -> dict[str, Column]:
     )))
 
 
+def accepted_orders(judged: DataFrame, *more: str) -> DataFrame:
+    """The orders of the accepted forms of ``judge_forms``, with ``more`` of its columns."""
+    return judged.filter(F.col("reason").isNull()).select(*[c.alias(name) for name, c in order_columns().items()], *more)
+
+
 def extract_landing_orders(cells: DataFrame) -> DataFrame:
     """Candidate order table: one row per accepted landing form (strict)."""
-    accepted = judge_forms(form_rows(cells)).filter(F.col("reason").isNull())
-    return accepted.select(*[c.alias(name) for name, c in order_columns().items()])
+    return accepted_orders(judge_forms(form_rows(cells)))
 
 
 def form_outcomes(forms: DataFrame) -> DataFrame:

@@ -66,7 +66,12 @@ def _pick_last(df: DataFrame, key: str, order: Column) -> DataFrame:
 
 
 def diff_tolerant(candidate: DataFrame, records: DataFrame) -> DataFrame:
-    """Field differences tolerant of case, spacing and half a cent."""
+    """Field differences tolerant of case, spacing and half a cent.
+
+    ``candidate`` may name in ``zeros`` the form fields that are the number 0,
+    which counts as empty.
+    """
+    zeros = F.col("zeros") if "zeros" in candidate.columns else F.array()
     exp = _pick_last(candidate, "formulario", F.col("path"))
     act = _pick_last(
         records.select(strip_ws("formulario").alias("formulario"), "row_number",
@@ -89,7 +94,7 @@ def diff_tolerant(candidate: DataFrame, records: DataFrame) -> DataFrame:
         else:
             etext = _text(e)
             # The number 0 counts as empty, and equals an expected 0 as well.
-            wanted = comparison_text(etext)
+            wanted = F.when(F.array_contains(zeros, F.lit(alias)), F.lit("")).otherwise(comparison_text(etext))
             equal = (wanted == comparison_text(a, F.col(f"k_{alias}"))) | (wanted == comparison_text(a))
         entries.append(F.struct(F.lit(header).alias("field"), etext.alias("expected"), a.alias("actual"), equal.alias("eq")))
     return (

@@ -109,7 +109,6 @@ def findings_register(spark: SparkSession, root: str) -> DataFrame:
     """Every finding of extraction, form audit, sector check and Silver typing, stored in one table."""
     cells = lake.cells(spark, root)
     judged = materialize(forms.judge_forms(forms.form_rows(cells)))
-    orders = judged.filter(F.col("reason").isNull()).select(*[c.alias(name) for name, c in forms.order_columns().items()])
     records = materialize(_records(spark, root))
     headers, items = materialize(forms.extract_form_headers(cells)), forms.extract_form_items(cells)
     path = F.col("path")
@@ -118,7 +117,7 @@ def findings_register(spark: SparkSession, root: str) -> DataFrame:
         quality.as_findings(forms.audit_form_items(headers, items), "AB02", "audit_form_items", path, row_number="row"),
         quality.as_findings(forms.check_filename_code(headers), "AB02", "check_filename_code", path, expected="h2_digits", actual="name_digits"),
         quality.as_findings(
-            reconcile.validate_sector_classification(orders, records, candidate_header_ok(cells)),
+            reconcile.validate_sector_classification(forms.accepted_orders(judged), records, candidate_header_ok(cells)),
             "AB03", "validate_sector_classification", layout.CLASSIFIED_PATH,
         ),
         quality.silver_findings(records, reports.silver_rows(spark, root)),
@@ -157,7 +156,8 @@ def missing_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_tolerant(spark: SparkSession, root: str) -> DataFrame:
     c = lake.cells(spark, root)
-    return reconcile.diff_tolerant(forms.extract_landing_orders(c), quality.classified_records(c))
+    orders = forms.accepted_orders(forms.judge_forms(forms.form_rows(c)), "zeros")
+    return reconcile.diff_tolerant(orders, quality.classified_records(c))
 
 
 def reconcile_group_totals(spark: SparkSession, root: str) -> DataFrame:

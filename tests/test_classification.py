@@ -1,5 +1,8 @@
+import tempfile
+
 from formlake import layout
 from formlake.operators import forms, quality, reconcile
+from formlake.plans import checks
 from formlake.plans.checks import candidate_header_ok
 from tests.conftest import cells_df
 from tests.test_forms import LAND, form
@@ -61,3 +64,40 @@ def test_tolerant_diff_ignores_case_and_spacing(spark):
     df = cells_df(spark, cells + sheet_cells(rows))
     found = reconcile.diff_tolerant(forms.extract_landing_orders(df), quality.classified_records(df)).collect()
     assert [(r["formulario"], r["field"], r["actual"]) for r in found] == [("OSM.MQ/EQ-3F2", "valor total", "21.01")]
+
+
+def test_the_number_zero_in_a_form_counts_as_empty(spark):
+    cells = form(LAND + "OSMMQEQ1F2.xlsx", "OSM.MQ/EQ-1F2", [(36, "2", "eixo", "10.50", "21")])
+    cells += [(LAND + "OSMMQEQ1F2.xlsx", "OSM", 26, "A", "0", "number"), (LAND + "OSMMQEQ1F2.xlsx", "OSM", 19, "H", "0", "text")]
+    df = cells_df(spark, cells + sheet_cells([sheet_row("OSM.MQ/EQ-1F2")]))
+    orders = forms.accepted_orders(forms.judge_forms(forms.form_rows(df)), "zeros")
+    found = reconcile.diff_tolerant(orders, quality.classified_records(df)).collect()
+    assert [(r["field"], r["expected"]) for r in found] == [("local", "0")]
+
+
+def test_the_register_holds_every_finding_and_the_gate_counts_them(spark):
+    root = tempfile.mkdtemp(prefix="register-")
+    cells = form(LAND + "OSMMQEQ1F2.xlsx", "OSM.MQ/EQ-1F2", [(36, "2", "eixo", "10.50", "21")])
+    cells += form(LAND + "sem nome.xlsx", "OSM.MQ/EQ-2F2", [(36, "2", "eixo", "10.50", "22"), (37, None, None, "5", None)])
+    rows = [sheet_row("OSM.MQ/EQ-1F2", setor="padaria"), sheet_row("OSM.MQ/EQ-5F2", qtd=None), sheet_row("OSM.MQ/EQ-6F2"), sheet_row("OSM.MQ/EQ-6F2"), sheet_row("chave")]
+    cells_df(spark, cells + sheet_cells(rows)).write.parquet(f"{root}/workbook_cells.parquet")
+    found = checks.findings_register(spark, root).collect()
+    assert {(r["stage"], r["check_name"], r["rule"], r["source"].split("/")[-1], r["formulario"], r["row_number"]) for r in found if r["stage"] != "AB03"} == {
+        ("AB01", "reject_invalid_forms", "PRODUTO_DIVERGENTE", "sem nome.xlsx", None, 36),
+        ("AB02", "audit_form_items", "PRODUTO_DIVERGENTE", "sem nome.xlsx", "OSM.MQ/EQ-2F2", 36),
+        ("AB02", "audit_form_items", "PRECO_SEM_TOTAL", "sem nome.xlsx", "OSM.MQ/EQ-2F2", 37),
+        ("AB02", "check_filename_code", "SEM_CODIGO_NOME", "sem nome.xlsx", None, None),
+        ("AB04", "check_domains", "FORA_DO_DOMINIO", "classificacao_setor_os_2022.xlsx", None, 2),
+        ("AB04", "check_paired_nulls", "QTD_PRECO_PARCIAL", "classificacao_setor_os_2022.xlsx", "OSM.MQ/EQ-5F2", 3),
+        ("AB04", "duplicate_keys", "FORMULARIO_REPETIDO", "classificacao_setor_os_2022.xlsx", "OSM.MQ/EQ-6F2", None),
+        ("AB04", "check_key_format", "CHAVE_INVALIDA", "classificacao_setor_os_2022.xlsx", "chave", 6),
+    }
+    assert sum(r["stage"] == "AB03" for r in found) == checks.validate_sector_classification(spark, root).count()
+    gate = {r["check"]: (r["findings"], r["verdict"]) for r in checks.collect_findings_gate(spark, root).collect()}
+    assert gate == {**{c: (1, None) for c in quality.SILVER_CHECKS}, "check_line_totals": (0, None), "ALL": (4, "REPROVADO")}
+
+
+def test_domains_report_months_in_strict_mode_only(spark):
+    rows = [["janeiro", *sheet_row("OSM.MQ/EQ-1F2", setor="Geral")[1:]]]
+    found = quality.check_domains(quality.classified_records(cells_df(spark, sheet_cells(rows)))).collect()
+    assert {(r["field"], r["mode"], r["value"]) for r in found} == {("mes", "strict", "janeiro"), ("setor", "strict", "Geral")}
