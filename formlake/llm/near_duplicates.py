@@ -207,30 +207,20 @@ def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
 
     ``listed`` has (shingle, key, n, length, pos, component). Sets are first
     matched with the sizes that the holders of their shingles have, of which a
-    crowd of copies has few. A shingle can only be the first match if enough
-    of both prefixes follows it, which a passage in many texts seldom allows.
+    crowd of copies has few. Only the first match of two sets is looked for, so
+    on both sides enough of the listed shingles must follow it; a passage in
+    many texts seldom allows that.
     """
     needed = matches_needed("", "_b", percent)
+    listed = listed.withColumn("after", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("pos"))) - 1)
     sizes = listed.groupBy("shingle", F.col("n").alias("n_b"), F.col("length").alias("length_b")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("pos").alias("first")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.max("after").alias("after_b")
     )
-    possible = (
+    left = materialize(
         listed.join(sizes, "shingle")
         .where((F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent))
-        .where((F.col("pos") <= F.col("length") - needed) & (F.col("first") <= F.col("length_b") - needed))
+        .where((F.col("after") + 1 >= needed) & (F.col("after_b") + 1 >= needed))
         .where((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
-        .select("key", "n_b", "length_b")
-        .distinct()
-    )
-    # Of the shingles listed for a set, the first must already have a match,
-    # as the rest are fewer than needed.
-    of_set = Window.partitionBy("key", "n_b", "length_b")
-    left = materialize(
-        listed.select("shingle", "key", "n", "length", "pos", "component")
-        .join(possible, "key")
-        .withColumn("spare", F.count("*").over(of_set) - needed)
-        .withColumn("turn", F.row_number().over(of_set.orderBy("pos")))
-        .where(F.col("turn") <= F.col("spare") + 1)
         .select("shingle", "key", "n", "length", "n_b", "length_b", "component")
     )
     right = left.toDF("shingle", "b", "n_b", "length_b", "n", "length", "other")
