@@ -579,13 +579,14 @@ def check_filename_code(headers: DataFrame) -> DataFrame:
 # -- the legacy annual table -------------------------------------------------------
 
 def legacy_rows(cells: DataFrame, path: str = layout.LEGACY_PATH, sheet: str = layout.LEGACY_SHEET) -> DataFrame:
-    """Data rows of the legacy table (a non-blank cell) with key and month.
+    """Data rows of the legacy table (a non-blank cell) with key, month and value.
 
     The key column is the one headed ``formulário`` and the month column the
-    one headed ``mês`` or ``mes`` (trimmed, case folded); the header-to-role
+    one headed ``mês`` or ``mes`` (trimmed, case folded), the value column that
+    headed ``valor total``; the header-to-role
     map has at most one row per column and is broadcast.
     """
-    roles = header_roles(cells, path, sheet, {"key": ("formulário",), "month": ("mês", "mes")})
+    roles = header_roles(cells, path, sheet, {"key": ("formulário",), "month": ("mês", "mes"), "value": ("valor total",)})
     sc = sheet_cells(cells, path, sheet).filter(F.col("cell_row") > 1)
     tagged = sc.join(F.broadcast(roles), "cell_col", "left")
     value = present_value()
@@ -595,9 +596,10 @@ def legacy_rows(cells: DataFrame, path: str = layout.LEGACY_PATH, sheet: str = l
             F.bool_or(F.coalesce(strip_ws(value) != F.lit(""), F.lit(False))).alias("_any"),
             F.max(F.when(F.col("role") == "key", value)).alias("key_raw"),
             F.max(F.when(F.col("role") == "month", value)).alias("month_raw"),
+            F.max(F.when(F.col("role") == "value", value)).alias("value_raw"),
         )
         .filter(F.col("_any"))
-        .select(F.col("cell_row").alias("row_number"), "key_raw", "month_raw")
+        .select(F.col("cell_row").alias("row_number"), "key_raw", "month_raw", "value_raw")
     )
 
 

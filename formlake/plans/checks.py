@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formlake import layout
 from formlake.functions.text import strip_ws
-from formlake.operators import forms, quality, reconcile, warehouse
+from formlake.operators import forms, legacy_gap, quality, reconcile, split_orders, warehouse
 from formlake.operators.silver import header_list
 from formlake.plans import reports
 from formlake.session import materialize, scratch_folder
@@ -199,3 +199,14 @@ def version_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def match_rekeyed_records(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.match_rekeyed_records(lake.earlier_orders(spark, root), reports.silver_rows(spark, root))
+
+
+def explain_legacy_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Month and key by month and key, how the legacy table and the forms differ."""
+    c = lake.cells(spark, root)
+    return legacy_gap.explain_legacy_gap(forms.legacy_rows(c), forms.judge_forms(forms.form_rows(c)))
+
+
+def possible_split_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of orders that may be one service recorded twice or in parts."""
+    return split_orders.possible_split_orders(reports.silver_once(spark, root))

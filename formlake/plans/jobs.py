@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formlake import layout
-from formlake.operators import forms, quality, reconcile, warehouse
+from formlake.operators import forms, quality, reconcile, sector_sheet, warehouse
 from formlake.plans import reports
 from formlake.session import materialize, scratch_folder
 from formlake.sources import lake, snapshots, workbooks
@@ -61,6 +61,15 @@ def audit_extraction(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.compare_candidates(forms.extract_landing_orders(c), lenient_candidates(c))
 
 
+def prepare_sector_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The next sheet for hand classification, written to a new folder: every
+    extracted order, with the sector that people gave it before."""
+    cells = lake.cells(spark, root)
+    prepared = materialize(sector_sheet.prepare_sector_sheet(forms.extract_landing_orders(cells), quality.classified_records(cells)))
+    sector_sheet.write_sector_sheet(prepared, scratch_folder(spark, "sector-sheet"))
+    return prepared
+
+
 def write_or_verify_gold(spark: SparkSession, root: str) -> DataFrame:
     """Write Gold to a new run folder (or verify an existing one)."""
     out = scratch_folder(spark, "gold")
