@@ -8,6 +8,8 @@ findings, so every difference of every row comes out of one pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,35 +227,31 @@ def tables_equal(intended: DataFrame, written: DataFrame) -> DataFrame:
 
 
 def check_referential_integrity(star: Star, analytic: DataFrame) -> DataFrame:
-    fact = star.fact
+    """Fact keys without a dimension row, repeated dimension keys, and orders
+    that the joined view loses or multiplies."""
+    text = F.lit(None).cast("string")
     dims = [("tempo", "mes_chave", star.time.select("mes_chave"))]
-    for name, _, key, _ in LABEL_DIMENSIONS:
-        dims.append((name, key, star.dimension(name).select(key)))
-    parts = []
-    for name, key, d in dims:
-        orphans = fact.join(d, key, "left_anti").select(
-            F.lit("ORFAO").alias("rule"), F.lit(name).alias("dimension"), "formulario_os",
-            F.col(key).cast("string").alias("value"),
-        )
-        repeated = d.groupBy(key).count().filter(F.col("count") > 1).select(
-            F.lit("CHAVE_REPETIDA").alias("rule"), F.lit(name).alias("dimension"),
-            F.lit(None).cast("string").alias("formulario_os"), F.col(key).cast("string").alias("value"),
-        )
-        parts += [orphans, repeated]
-    counts = fact.agg(F.count(F.lit(1)).alias("f"), F.count_distinct("formulario_os").alias("k")).select(
+    dims += [(name, key, star.dimension(name).select(key)) for name, _, key, _ in LABEL_DIMENSIONS]
+    looked_up = star.fact.select("formulario_os", *[key for _, key, _ in dims])
+    repeated = []
+    for name, key, rows in dims:
+        uses = rows.groupBy(key).agg(F.count(F.lit(1)).alias(f"in_{name}"))
+        looked_up = looked_up.join(uses, key, "left")
+        repeated.append(uses.filter(F.col(f"in_{name}") > 1).select(
+            F.lit("CHAVE_REPETIDA").alias("rule"), F.lit(name).alias("dimension"), text.alias("formulario_os"), F.col(key).cast("string").alias("value")
+        ))
+    orphans = F.array_compact(F.array(*[
+        F.when(F.col(f"in_{name}").isNull(), F.struct(F.lit(name).alias("dimension"), F.col(key).cast("string").alias("value")))
+        for name, key, _ in dims
+    ]))
+    counts = star.fact.agg(F.count(F.lit(1)).alias("f"), F.count_distinct("formulario_os").alias("k")).select(
         "f", "k", analytic.agg(F.count(F.lit(1))).scalar().alias("a")
     )
-    parts.append(
-        counts.filter(~((F.col("f") == F.col("a")) & (F.col("f") == F.col("k")))).select(
-            F.lit("CONTAGEM").alias("rule"), F.lit(None).cast("string").alias("dimension"),
-            F.lit(None).cast("string").alias("formulario_os"),
-            F.concat_ws("/", F.col("f").cast("string"), F.col("a").cast("string"), F.col("k").cast("string")).alias("value"),
-        )
+    uneven = counts.filter(~((F.col("f") == F.col("a")) & (F.col("f") == F.col("k")))).select(
+        F.lit("CONTAGEM").alias("rule"), text.alias("dimension"), text.alias("formulario_os"), F.concat_ws("/", "f", "a", "k").alias("value")
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = looked_up.select(F.lit("ORFAO").alias("rule"), "formulario_os", F.inline(orphans))
+    return reduce(DataFrame.unionByName, [*repeated, uneven], found.select("rule", "dimension", "formulario_os", "value"))
 
 
 def check_star_constraints(silver: DataFrame) -> DataFrame:
@@ -283,38 +281,36 @@ def check_star_constraints(silver: DataFrame) -> DataFrame:
 
 
 def reconcile_star_with_silver(expected: DataFrame, analytic: DataFrame) -> DataFrame:
+    """Differences between Silver and the star mapped back to Silver's columns.
+
+    Each side becomes one row per key, with its number of rows; one join then
+    gives the missing and repeated keys and, for keys that both sides have
+    once, the fields that differ. Totals by group are compared beside it.
+    """
     actual = silver_from_analytic(analytic)
     cols = [c for c in SILVER_COLUMNS if c != "formulario_os"]
-    e_counts = expected.groupBy("formulario_os").agg(F.count(F.lit(1)).alias("_en"))
-    a_counts = actual.groupBy("formulario_os").agg(F.count(F.lit(1)).alias("_an"))
-    keys = e_counts.join(a_counts, "formulario_os", "full_outer")
     none = F.lit(None).cast("string")
-    one_side = keys.filter(F.col("_en").isNull() | F.col("_an").isNull()).select(
-        F.lit("CHAVE_AUSENTE").alias("rule"), "formulario_os",
-        F.when(F.col("_en").isNull(), F.lit("star")).otherwise(F.lit("silver")).alias("side"),
-        none.alias("field"), none.alias("expected"), none.alias("actual"),
-    )
-    repeated = keys.select(
-        "formulario_os",
-        F.explode(F.array_compact(F.array(
-            F.when(F.col("_en") > 1, F.lit("silver")), F.when(F.col("_an") > 1, F.lit("star"))
-        ))).alias("side"),
-    ).select(F.lit("CHAVE_REPETIDA").alias("rule"), "formulario_os", "side", none.alias("field"), none.alias("expected"), none.alias("actual"))
-    unique = keys.filter((F.col("_en") == 1) & (F.col("_an") == 1)).select("formulario_os")
-    e = expected.join(unique, "formulario_os", "left_semi")
-    a = actual.join(unique, "formulario_os", "left_semi").select(
-        "formulario_os", *[F.col(c).alias(f"a_{c}") for c in cols]
-    )
-    j = e.join(a, "formulario_os")
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("expected"),
-                 F.col(f"a_{c}").cast("string").alias("actual"),
-                 F.col(c).eqNullSafe(F.col(f"a_{c}")).alias("eq"))
-        for c in cols
-    ])
-    fields = j.select("formulario_os", F.inline(entries)).filter(~F.col("eq")).select(
-        F.lit("CAMPO_DIVERGENTE").alias("rule"), "formulario_os", none.alias("side"), "field", "expected", "actual"
-    )
+
+    def by_key(df: DataFrame, side: str) -> DataFrame:
+        return df.groupBy("formulario_os").agg(F.count(F.lit(1)).alias(f"{side}_rows"), F.first(F.struct(*cols)).alias(side))
+
+    def finding(found: Column, rule: str, side: Column = none, field: Column = none, left: Column = none, right: Column = none) -> Column:
+        return F.when(found, F.struct(
+            F.lit(rule).alias("rule"), side.alias("side"), field.alias("field"), left.alias("expected"), right.alias("actual")
+        ))
+
+    ours, theirs = F.col("silver_rows"), F.col("star_rows")
+    found = [
+        finding(ours.isNull(), "CHAVE_AUSENTE", F.lit("star")), finding(theirs.isNull(), "CHAVE_AUSENTE", F.lit("silver")),
+        finding(ours > 1, "CHAVE_REPETIDA", F.lit("silver")), finding(theirs > 1, "CHAVE_REPETIDA", F.lit("star")),
+    ]
+    for c in cols:
+        left, right = F.col("silver")[c], F.col("star")[c]
+        differs = (ours == 1) & (theirs == 1) & ~left.eqNullSafe(right)
+        found.append(finding(differs, "CAMPO_DIVERGENTE", none, F.lit(c), left.cast("string"), right.cast("string")))
+    of_keys = by_key(expected, "silver").join(by_key(actual, "star"), "formulario_os", "full_outer").select(
+        "formulario_os", F.inline(F.array_compact(F.array(*found)))
+    ).select("rule", "formulario_os", "side", "field", "expected", "actual")
 
     def totals(df: DataFrame) -> DataFrame:
         tipo = F.coalesce(F.col("tipo"), F.lit("NULL"))
@@ -337,7 +333,7 @@ def reconcile_star_with_silver(expected: DataFrame, analytic: DataFrame) -> Data
         F.lit("TOTAL_DIVERGENTE").alias("rule"), F.lit(None).cast("string").alias("formulario_os"), none.alias("side"),
         "field", "expected", "actual",
     )
-    return one_side.unionByName(repeated).unionByName(fields).unionByName(tot)
+    return of_keys.unionByName(tot)
 
 
 # -- versions ---------------------------------------------------------------------

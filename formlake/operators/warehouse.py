@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from formlake.functions.months import month_key
 from formlake.operators.ordering import running_totals
+from formlake.session import materialize
 
 # Label dimensions: name, Silver column, key column, label column.
 LABEL_DIMENSIONS = (
@@ -168,7 +169,8 @@ class Star:
 
 
 def build_star(silver: DataFrame) -> Star:
-    dims = build_label_dimensions(silver)
+    # Stored once: the fact and every later join read the few labels from there.
+    dims = materialize(build_label_dimensions(silver))
     return Star(time_dimension(silver), dims, build_fact(silver, dims))
 
 

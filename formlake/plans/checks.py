@@ -185,8 +185,8 @@ def check_star_constraints(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_star_with_silver(spark: SparkSession, root: str) -> DataFrame:
     silver = reports.silver_rows(spark, root)
-    star = warehouse.build_star(silver)
-    return reconcile.reconcile_star_with_silver(silver, warehouse.analytic_orders(star))
+    analytic = materialize(warehouse.analytic_orders(warehouse.build_star(silver)))
+    return reconcile.reconcile_star_with_silver(silver, analytic)
 
 
 def compare_versions(spark: SparkSession, root: str) -> DataFrame:

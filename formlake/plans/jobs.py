@@ -15,7 +15,7 @@ from formlake import layout
 from formlake.operators import forms, quality, reconcile, sector_sheet, warehouse
 from formlake.plans import reports
 from formlake.session import materialize, scratch_folder
-from formlake.sources import lake, snapshots, workbooks
+from formlake.sources import lake, published_star, snapshots, workbooks
 from formlake.streaming import landing_stream
 
 
@@ -86,9 +86,6 @@ def stream_landing_forms(spark: SparkSession, root: str) -> DataFrame:
     return landing_stream.current_orders(spark, f"{out}/orders")
 
 
-STAR_TABLES = ("dim_tempo", "dim_setor", "dim_tipo", "dim_prestador_solicitado", "dim_area_equipamento", "fato_os")
-
-
 def _load_rules(silver: DataFrame) -> DataFrame:
     """Silver rows breaking a load-time rule (each rejects the whole load)."""
     required = quality.check_required_fields(silver).select("formulario_os", F.concat(F.lit("NULO_"), "field").alias("rule"))
@@ -100,65 +97,37 @@ def _load_rules(silver: DataFrame) -> DataFrame:
     return required.unionByName(paired).unionByName(totals).unionByName(constraints)
 
 
-def publish_star(silver: DataFrame, target: str, run_id: str) -> DataFrame:
-    """Load Silver into a star schema under ``target``.
+def publish_star(silver: DataFrame, target: str, run_id: str, replace: bool = False) -> DataFrame:
+    """Load Silver into the star schema under ``target``; one row per table with its outcome.
 
-    Refuses a target where any table already holds rows and refuses Silver
-    that breaks a load rule. Dimensions are written before the fact into a
-    staging folder; counts, sums and keys are reconciled against Silver and
-    only then are the tables published (moved under ``target``) and the
-    evidence written. Returns one row per table with its outcome.
+    Refused are a target whose star holds rows, unless ``replace`` is set, and
+    Silver that breaks a load rule. The written tables are read back and
+    reconciled with Silver; only then do readers get all of them at once, and
+    the evidence is written. Until then an earlier star stays as it is.
     """
     spark = silver.sparkSession
-    outcome = []
-    occupied = [t for t in STAR_TABLES if snapshots.folder_exists(spark, f"{target}/{t}")
-                and spark.read.parquet(f"{target}/{t}").limit(1).count() > 0]
-    if occupied:
-        return spark.createDataFrame([(t, "RECUSADO_NAO_VAZIO") for t in STAR_TABLES], "table string, outcome string")
+
+    def outcome(text: str) -> DataFrame:
+        return spark.createDataFrame([(t, text) for t in published_star.STAR_TABLES], "table string, outcome string")
+
+    before = published_star.published_folder(spark, target)
+    if not replace and published_star.holds_rows(spark, target):
+        return outcome("RECUSADO_NAO_VAZIO")
     silver = materialize(silver)
-    if _load_rules(silver).limit(1).count() > 0:
-        return spark.createDataFrame([(t, "RECUSADO_REGRA_DE_CARGA") for t in STAR_TABLES], "table string, outcome string")
-    star = warehouse.build_star(silver)
-    staging = f"{target}/_staging_{run_id}"
-    tables = {
-        "dim_tempo": star.time,
-        "dim_setor": star.dimension("setor"),
-        "dim_tipo": star.dimension("tipo"),
-        "dim_prestador_solicitado": star.dimension("prestador"),
-        "dim_area_equipamento": star.dimension("area_equipamento"),
-        "fato_os": star.fact,
-    }
-    for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
-    staged = warehouse.Star(
-        spark.read.parquet(f"{staging}/dim_tempo"),
-        warehouse.build_label_dimensions(silver),
-        spark.read.parquet(f"{staging}/fato_os"),
-    )
-    findings = reconcile.reconcile_star_with_silver(silver, warehouse.analytic_orders(staged)).count()
-    findings += reconcile.check_referential_integrity(staged, warehouse.analytic_orders(staged)).count()
-    if findings:
-        return spark.createDataFrame([(t, "RECUSADO_RECONCILIACAO") for t in STAR_TABLES], "table string, outcome string")
-    fs, _ = snapshots._fs_path(spark, target)
-    jvm = spark.sparkContext._jvm
-    for name in STAR_TABLES:
-        src = jvm.org.apache.hadoop.fs.Path(f"{staging}/{name}")
-        dst = jvm.org.apache.hadoop.fs.Path(f"{target}/{name}")
-        if fs.exists(dst):
-            # An existing table folder holds no rows (checked above): move
-            # the staged files into it, leaving whatever else it holds.
-            for status in fs.listStatus(src):
-                fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(dst, status.getPath().getName()))
-        else:
-            fs.rename(src, dst)
-        outcome.append((name, "PUBLICADO"))
-    # The staging folder was created by this run.
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    if not _load_rules(silver).isEmpty():
+        return outcome("RECUSADO_REGRA_DE_CARGA")
+    folder = published_star.write_tables(warehouse.build_star(silver), target, run_id)
+    written = published_star.read_tables(spark, folder)
+    analytic = materialize(warehouse.analytic_orders(written))
+    faults = (reconcile.reconcile_star_with_silver(silver, analytic), reconcile.check_referential_integrity(written, analytic))
+    if not all(found.isEmpty() for found in faults):
+        return outcome("RECUSADO_RECONCILIACAO")
+    if not published_star.publish(spark, target, folder, before):
+        return outcome("RECUSADO_OUTRA_CARGA")
     snapshots.append_evidence(spark, f"{target}/_evidence", {
-        "etapa": "SQL01", "run_id": run_id, "status": layout.PASSED,
-        "linhas_fato": spark.read.parquet(f"{target}/fato_os").count(),
+        "etapa": "SQL01", "run_id": run_id, "status": layout.PASSED, "linhas_fato": written.fact.count(),
     })
-    return spark.createDataFrame(outcome, "table string, outcome string")
+    return outcome("PUBLICADO")
 
 
 def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
