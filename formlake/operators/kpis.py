@@ -102,10 +102,13 @@ def kpis_by_type_sector(orders: DataFrame) -> DataFrame:
 def maintenance_orders(
     orders: DataFrame, order_type: str = layout.TYPE_MAINTENANCE, year: int = layout.REPORT_YEAR
 ) -> DataFrame:
-    """Orders of one type and year, without the type column."""
+    """Orders of one type and year, without the type column.
+
+    ``orders`` may lack columns that the caller doesn't need.
+    """
     return orders.filter(
         (F.col("tipo") == F.lit(order_type)) & (F.col("ano") == F.lit(year))
-    ).select(*MAINTENANCE_COLUMNS)
+    ).select(*[c for c in MAINTENANCE_COLUMNS if c in orders.columns])
 
 
 LABEL_KEYS = ("setor", "area_equipamento_original")
@@ -217,7 +220,7 @@ def pick_tags(tags: DataFrame, kind: str, precedence: tuple[str, ...]) -> DataFr
 def tag_cases(maint: DataFrame, tags: DataFrame) -> DataFrame:
     picked = pick_tags(tags, "caso", layout.CASES)
     return maint.join(picked, "formulario_os", "left").select(
-        *MAINTENANCE_COLUMNS,
+        *maint.columns,
         F.coalesce(F.col("tag"), F.lit(layout.NO_CASE)).alias("caso_documentado"),
     )
 

@@ -48,11 +48,11 @@ def check_paired_nulls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_required_fields(reports.silver_rows(spark, root))
+    return quality.check_required_fields(reports.silver_once(spark, root))
 
 
 def check_line_totals(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_line_totals(reports.silver_rows(spark, root))
+    return quality.check_line_totals(reports.silver_once(spark, root))
 
 
 def silver_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def profile_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_month_name_dependency(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_month_name_dependency(reports.silver_rows(spark, root))
+    return quality.check_month_name_dependency(reports.silver_rows(spark, root, "ano", "mes_numero", "mes"))
 
 
 def _classified_duplicates(records: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def diff_tolerant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_group_totals(spark: SparkSession, root: str) -> DataFrame:
-    silver = reports.silver_rows(spark, root)
+    silver = reports.silver_rows(spark, root, "ano", "mes_numero", "mes", "tipo", "setor", "valor_total_brl")
     return reconcile.reconcile_group_totals(silver, warehouse.build_gold(silver))
 
 
@@ -180,7 +180,7 @@ def check_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_star_constraints(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.check_star_constraints(reports.silver_rows(spark, root))
+    return reconcile.check_star_constraints(reports.silver_once(spark, root))
 
 
 def reconcile_star_with_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -190,11 +190,13 @@ def reconcile_star_with_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_versions(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.compare_versions(lake.earlier_orders(spark, root), reports.silver_rows(spark, root))
+    return reconcile.compare_versions(
+        lake.earlier_orders(spark, root), reports.silver_rows(spark, root, "formulario_os", "tipo", "valor_total_brl")
+    )
 
 
 def version_bridge(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.version_bridge(lake.earlier_orders(spark, root), reports.silver_rows(spark, root))
+    return reconcile.version_bridge(lake.earlier_orders(spark, root), reports.silver_once(spark, root))
 
 
 def match_rekeyed_records(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ the whole chain as one plan, so only the cells of the classified sheet
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ from formlake.session import materialize
 from formlake.sources import lake
 
 
-def silver_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver rows, materialized once: every star table and report reuses them."""
-    return materialize(silver_ops.build_silver(lake.cells(spark, root)))
+def silver_rows(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Silver rows, stored once for queries that read them several times.
+
+    A query that names its ``columns`` stores only these.
+    """
+    return materialize(silver_ops.build_silver(lake.cells(spark, root)).select(*(columns or silver_ops.SILVER_COLUMNS)))
 
 
 def silver_once(spark: SparkSession, root: str) -> DataFrame:
@@ -38,12 +43,30 @@ def orders(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.resolvable_orders(silver_rows(spark, root))
 
 
+# What indicators read of an order: no free text.
+FIGURES = ("formulario_os", "ano", "mes_numero", "mes_nome", "setor", "tipo", "area_equipamento_original", "qtd", "valor_total_brl")
+
+
+def order_figures(spark: SparkSession, root: str) -> DataFrame:
+    """Analytic orders with the columns of ``FIGURES``, stored once."""
+    return materialize(warehouse.resolvable_orders(silver_once(spark, root)).select(*FIGURES))
+
+
 def maintenance(spark: SparkSession, root: str) -> DataFrame:
     return kpis.maintenance_orders(orders(spark, root))
 
 
+def maintenance_figures(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.maintenance_orders(order_figures(spark, root))
+
+
+def maintenance_once(spark: SparkSession, root: str) -> DataFrame:
+    """Maintenance orders for a query that reads them once: nothing is stored."""
+    return kpis.maintenance_orders(warehouse.resolvable_orders(silver_once(spark, root)))
+
+
 def label_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.maintenance_label_kpis(maintenance(spark, root))
+    return kpis.maintenance_label_kpis(maintenance_figures(spark, root))
 
 
 # -- Silver, Gold and the star ------------------------------------------------
@@ -63,7 +86,9 @@ def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_label_dimensions(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.build_label_dimensions(silver_rows(spark, root))
+    return warehouse.build_label_dimensions(
+        silver_rows(spark, root, *[column for _, column, _, _ in warehouse.LABEL_DIMENSIONS])
+    )
 
 
 def load_star_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -79,21 +104,21 @@ def analytic_orders(spark: SparkSession, root: str) -> DataFrame:
 # -- General indicators ----------------------------------------------------------
 
 def kpis_overall(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.kpis_overall(orders(spark, root))
+    return kpis.kpis_overall(order_figures(spark, root))
 
 
 def kpis_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.kpis_by_month(orders(spark, root))
+    return kpis.kpis_by_month(order_figures(spark, root))
 
 
 def kpis_by_type_sector(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.kpis_by_type_sector(orders(spark, root))
+    return kpis.kpis_by_type_sector(order_figures(spark, root))
 
 
 # -- Maintenance population --------------------------------------------------------
 
 def maintenance_orders(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance(spark, root)
+    return maintenance_once(spark, root)
 
 
 def maintenance_label_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +126,7 @@ def maintenance_label_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def maintenance_month_sector(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.maintenance_month_sector(maintenance(spark, root))
+    return kpis.maintenance_month_sector(maintenance_figures(spark, root))
 
 
 def pareto_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +134,7 @@ def pareto_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_orders(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.top_orders(maintenance(spark, root), 20)
+    return kpis.top_orders(maintenance_once(spark, root), 20)
 
 
 def rank_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -121,46 +146,52 @@ def singleton_label_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_cases(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.tag_cases(maintenance(spark, root), lake.order_tags(spark, root))
+    return kpis.tag_cases(maintenance_once(spark, root), lake.order_tags(spark, root))
 
 
 def tag_nature(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.tag_nature(maintenance(spark, root), lake.order_tags(spark, root))
+    return kpis.tag_nature(maintenance_once(spark, root), lake.order_tags(spark, root))
+
+
+def tagged_figures(spark: SparkSession, root: str, tag: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Figures of the maintenance orders with the class that ``tag`` gives them."""
+    return tag(maintenance_figures(spark, root), lake.order_tags(spark, root))
 
 
 def totals_by_case(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.totals_by(tag_cases(spark, root), "caso_documentado")
+    return kpis.totals_by(tagged_figures(spark, root, kpis.tag_cases), "caso_documentado")
 
 
 def case_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.case_coverage(tag_cases(spark, root))
+    return kpis.case_coverage(tagged_figures(spark, root, kpis.tag_cases))
 
 
 def totals_by_nature(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.totals_by(tag_nature(spark, root), "natureza_intervencao_avaliada")
+    return kpis.totals_by(tagged_figures(spark, root, kpis.tag_nature), "natureza_intervencao_avaliada")
 
 
 def classification_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.classification_coverage(tag_nature(spark, root))
+    return kpis.classification_coverage(tagged_figures(spark, root, kpis.tag_nature))
 
 
 def tagged_detail(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.tagged_detail(tag_cases(spark, root), tag_nature(spark, root))
+    maint, tags = maintenance(spark, root), lake.order_tags(spark, root)
+    return kpis.tagged_detail(kpis.tag_cases(maint, tags), kpis.tag_nature(maint, tags))
 
 
 def maintenance_nature_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.maintenance_nature_kpis(tag_nature(spark, root))
+    return kpis.maintenance_nature_kpis(tagged_figures(spark, root, kpis.tag_nature))
 
 
 def crosscheck_rollups(spark: SparkSession, root: str) -> DataFrame:
-    m = maintenance(spark, root)
+    m = maintenance_figures(spark, root)
     return kpis.crosscheck_rollups(
         m, kpis.maintenance_label_kpis(m), kpis.maintenance_month_sector(m)
     )
 
 
 def dense_month_sector(spark: SparkSession, root: str) -> DataFrame:
-    return kpis.dense_month_sector(maintenance(spark, root), layout.REPORT_YEAR)
+    return kpis.dense_month_sector(maintenance_figures(spark, root), layout.REPORT_YEAR)
 
 
 def apply_label_aliases(spark: SparkSession, root: str) -> DataFrame:
