@@ -2,9 +2,12 @@ import itertools
 import os
 import random
 import re
+import time
+
+import numpy as np
 
 from formlake.operators.silver import SILVER_SCHEMA
-from formlake.operators.split_orders import possible_split_orders
+from formlake.operators.split_orders import possible_split_orders, similar_sets
 from formlake.plans import checks, reports
 
 
@@ -59,3 +62,19 @@ def test_pairs_of_the_lake_equal_a_full_comparison(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     silver = [r.asDict() for r in reports.build_silver(spark, folder).collect()]
     assert pairs(checks.possible_split_orders(spark, folder)) == brute_force(silver)
+
+
+def test_many_texts_of_few_words_are_compared_in_time(spark):
+    """One machine, one month, 7,000 texts from 60 words: every pair shares frequent words."""
+    pick = random.Random(3)
+    sets = [pick.sample(range(60), pick.choice((8, 15, 20, 25, 50))) for _ in range(7000)]
+    rows = [(n, f"id{n}", "month and label", sorted(f"w{w}" for w in words)) for n, words in enumerate(sets)]
+    df = spark.createDataFrame(rows, "number long, id string, scope string, words array<string>").repartition(4).localCheckpoint()
+    begun = time.monotonic()
+    found = {tuple(sorted((r["id_a"], r["id_b"]))) for r in similar_sets(df, 0.8).collect()}
+    assert time.monotonic() - begun < 40
+    bits = np.array([sum(1 << w for w in words) for words in sets], dtype=np.uint64)
+    shared = np.bitwise_count(bits[:, None] & bits[None, :]).astype(np.int32)
+    either = np.bitwise_count(bits[:, None] | bits[None, :]).astype(np.int32)
+    expected = {tuple(sorted((f"id{a}", f"id{b}"))) for a, b in zip(*np.nonzero(np.triu(5 * shared >= 4 * either, 1)))}
+    assert found == expected and len(expected) > 1000
