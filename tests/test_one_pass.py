@@ -1,12 +1,24 @@
-"""Comparisons of two stored tables read each of them once."""
+"""Plans do each piece of work once, and for as few rows as they can."""
 
+from formlake.operators import forms
 from formlake.operators.reconcile import SHARED_FIELDS, compare_candidates, tables_equal
+from tests.conftest import cells_df
 
 
-def scans(df, capsys):
+def plan(df, capsys):
     capsys.readouterr()
     df.explain()
-    return capsys.readouterr().out.count("FileScan parquet")
+    return capsys.readouterr().out
+
+
+def scans(df, capsys):
+    return plan(df, capsys).count("FileScan parquet")
+
+
+def test_paths_are_judged_for_each_form_not_for_each_cell(spark, capsys):
+    cells = cells_df(spark, [("datalake/00_landing/01_JANEIRO_2022/a.xlsx", "OSM", 2, "H", "OSM.MQ/EQ-1F2")])
+    above, below = plan(forms.judge_forms(forms.form_rows(cells)), capsys).split("Aggregate", 1)
+    assert "~$" in above and "~$" not in below
 
 
 def test_candidates_are_compared_in_one_pass(spark, tmp_path, capsys):
