@@ -49,6 +49,10 @@ def without_lines(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
 
+# Else a filter on the result would cut every text a second time, in a second Python worker for each task.
+without_lines = without_lines.asNondeterministic()
+
+
 class LineRuns:
     """Levelled sorted runs of (line, owner), stored in the checkpoint folder."""
 

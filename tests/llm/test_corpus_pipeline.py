@@ -51,6 +51,13 @@ def test_line_stage_drops_lines_and_what_is_nearly_empty_without_them(spark, fol
     assert left[4].n_chars == len(left[4].text)
 
 
+def test_line_stage_cuts_each_text_once(spark, folder, capsys):
+    left = stages.drop_repeated_lines(spark, frame(spark, {1: "\n".join(sentences(1)), 2: "\n".join(sentences(1))}), folder)
+    capsys.readouterr()
+    left.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_one_document_of_each_group_stays(spark, folder):
     words = " ".join(sentences(3, 20)).split()
     near = [*words[:90], "changed", *words[91:]]
