@@ -10,12 +10,15 @@ do two sets of similar size.
 A crowd of near copies would still pair up each with each. So first every set
 in a crowd is compared with one member only, the one that has the fewest rarer
 shingles, and what that links becomes one component. The full join then only
-looks for links between different components.
+looks for links between different components. Texts that merely share passages
+meet once a passage, not once a shingle, and a bitmap of each whole set tells
+most of them apart before they become a pair.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +37,8 @@ SLICES = 64
 MOST_MATCHES = 4
 #: Sets with one rare shingle that are many enough to look for their centre first.
 CROWD = 10
+#: 64-bit words in the bitmap of a set. It tells sets of up to about 1,000 shingles apart.
+WORDS = 8
 #: Ids that may be sent to every executor, to pick texts without moving them.
 BROADCAST_IDS = 2_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -149,10 +154,24 @@ def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> np.ndar
     return shingles[order[: lengths[np.argmin(costs)]]]
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """For each bucket of shingles, whether the set has an odd number of them.
+
+    Two sets differ by at least as many shingles as their bitmaps by bits.
+    """
+    counts = np.bincount((shingles % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return shared * 100 >= (a + b - shared) * percent
 
 
+def least_overlap(a: str, b: str, percent: int) -> Column:
+    """How many shingles two similar sets share at least, by their sizes."""
+    return F.ceil((F.col(f"n{a}") + F.col(f"n{b}")) * percent / (100 + percent) - 1e-6)
+
+
 def matches_needed(a: str, b: str, percent: int) -> Column:
     """How many shingles the prefixes of two similar sets share at least.
 
@@ -161,8 +180,7 @@ def matches_needed(a: str, b: str, percent: int) -> Column:
     beyond a prefix can hide no more than the rest of its set.
     """
     n_a, n_b = F.col(f"n{a}"), F.col(f"n{b}")
-    overlap = F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-6)
-    return F.greatest(F.lit(1), overlap - F.greatest(n_a - F.col(f"length{a}"), n_b - F.col(f"length{b}")))
+    return F.greatest(F.lit(1), least_overlap(a, b, percent) - F.greatest(n_a - F.col(f"length{a}"), n_b - F.col(f"length{b}")))
 
 
 def components(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -202,38 +220,52 @@ def verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, pe
     return materialize(broadcast_if_small(pairs, BROADCAST_IDS).join(left, "a").join(right, "b").where(alike).select("a", "b").distinct())
 
 
-def candidate_pairs(listed: DataFrame, percent: int) -> DataFrame:
-    """(a, b) of sets in different components whose prefixes share enough.
+def shared_passages(listed: DataFrame) -> DataFrame:
+    """(holders, passage, key, rest) of shingles that several components have.
 
-    ``listed`` has (shingle, key, n, length, pos, component). Sets are first
-    matched with the sizes that the holders of their shingles have, of which a
-    crowd of copies has few. Only the first match of two sets is looked for, so
-    on both sides enough of the listed shingles must follow it; a passage in
-    many texts seldom allows that.
+    Shingles with the same holders are one passage. ``rest`` counts the
+    shingles of a set from this passage on, those with fewest holders first.
     """
-    needed = matches_needed("", "_b", percent)
-    listed = listed.withColumn("after", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("pos"))) - 1)
-    sizes = listed.groupBy("shingle", F.col("n").alias("n_b"), F.col("length").alias("length_b")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.max("after").alias("after_b")
+    holders = listed.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.bit_xor(F.xxhash64("key")).alias("passage"), F.min("component").alias("low"), F.max("component").alias("high")
     )
-    left = materialize(
-        listed.join(sizes, "shingle")
-        .where((F.col("n") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n") * percent))
-        .where((F.col("after") + 1 >= needed) & (F.col("after_b") + 1 >= needed))
-        .where((F.col("low") != F.col("component")) | (F.col("high") != F.col("component")))
-        .select("shingle", "key", "n", "length", "n_b", "length_b", "component")
+    several = holders.where("low <> high").select("shingle", "holders", "passage")
+    passages = listed.join(several, "shingle").groupBy("holders", "passage", "key").agg(F.count("*").alias("shingles"))
+    onwards = Window.partitionBy("key").orderBy(F.desc("holders"), F.desc("passage"))
+    return passages.select("holders", "passage", "key", F.sum("shingles").over(onwards).alias("rest"))
+
+
+def candidate_pairs(listed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b) of sets in different components that may be similar.
+
+    ``listed`` has (shingle, key, component), ``sets`` (key, n, length, bits,
+    component). Only the first passage that two sets share is looked for, so on
+    both sides enough of the listed shingles must follow it. Sets meet those of
+    their own size or the next, and never others of the component that has most
+    holders of the passage, so a crowd of near copies does not meet itself.
+    """
+    passage = ["holders", "passage"]
+    rows = materialize(shared_passages(listed).join(sets, "key"))
+    most = rows.groupBy(*passage, "component").count().groupBy(passage).agg(F.max_by("component", F.struct("count", "component")).alias("crowd"))
+    # Steps of size are a little wider than similar sets can differ, against rounding.
+    level = F.floor(F.log("n") / math.log(101 / percent))
+    rows = rows.join(most, passage).withColumn("crowded", F.col("component") == F.col("crowd")).withColumn("level", level).drop("crowd")
+    meets = F.when(F.col("crowded"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = rows.withColumn("crowded", F.explode(meets)).withColumnRenamed("key", "a")
+    large = rows.withColumn("level", F.explode(F.array("level", F.col("level") - 1))).select(
+        *passage, "level", "crowded", F.col("key").alias("b"), *(F.col(name).alias(f"{name}_b") for name in ("n", "length", "rest", "bits", "component"))
     )
-    right = left.toDF("shingle", "b", "n_b", "length_b", "n", "length", "other")
-    met = (
-        left.withColumnRenamed("key", "a")
-        .join(right, ["shingle", "n", "length", "n_b", "length_b"])
-        .where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other")))
-        .select("a", "b", needed.alias("needed"))
+    needed = matches_needed("", "_b", percent)
+    apart = sum((F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(WORDS)), F.lit(0))
+    return (
+        small.join(large, [*passage, "level", "crowded"])
+        .where((F.col("n") < F.col("n_b")) | ((F.col("n") == F.col("n_b")) & (F.col("a") < F.col("b"))))
+        .where((F.col("component") != F.col("component_b")) & (F.col("n") * 100 >= F.col("n_b") * percent))
+        .where((F.col("rest") >= needed) & (F.col("rest_b") >= needed))
+        .where(apart <= F.col("n") + F.col("n_b") - 2 * least_overlap("", "_b", percent))
+        .select("a", "b")
         .distinct()
     )
-    lists = materialize(listed.groupBy("key").agg(F.collect_list("shingle").alias("shingles")))
-    of_a, of_b = (lists.select(F.col("key").alias(side), F.col("shingles").alias(f"list_{side}")) for side in "ab")
-    return met.join(of_a, "a").join(of_b, "b").where(F.size(F.array_intersect("list_a", "list_b")) >= F.col("needed")).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -256,11 +288,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             out = []
             for text in batch["text"]:
                 if len(shingles := shingles_of(text, size)):
-                    out.append((set_key(shingles), len(shingles), prefix_of(shingles, often.value, percent).view(np.int64)))
-            yield pd.DataFrame(out, columns=["key", "n", "prefix"])
+                    out.append((set_key(shingles), len(shingles), bitmap(shingles), prefix_of(shingles, often.value, percent).view(np.int64)))
+            yield pd.DataFrame(out, columns=["key", "n", "bits", "prefix"])
 
     nodes = materialize(rows.where("n > 0").groupBy("key").agg(F.min("row_id").alias("row_id")))
-    found = materialize(texts.mapInPandas(prefixes, "key binary, n int, prefix array<long>").dropDuplicates(["key"]))
+    found = materialize(texts.mapInPandas(prefixes, "key binary, n int, bits array<long>, prefix array<long>").dropDuplicates(["key"]))
     prefix = found.select("key", "n", F.size("prefix").alias("length"), F.posexplode("prefix").alias("pos", "shingle"))
 
     # Most shingles have one holder and go. The others are listed by holder.
@@ -282,7 +314,9 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     )
     first_links = verified(stars, texts, nodes, size, percent)
 
-    pairs = materialize(candidate_pairs(listed.join(components(first_links, listed.select("key").distinct()), "key"), percent))
+    grouped = materialize(components(first_links, listed.select("key").distinct()))
+    sets = found.select("key", "n", F.size("prefix").alias("length"), "bits").join(grouped, "key")
+    pairs = materialize(candidate_pairs(listed.select("shingle", "key").join(grouped, "key"), sets, percent))
     links = first_links.unionAll(verified(pairs, texts, nodes, size, percent))
     final = components(links, nodes.select("key"))
 

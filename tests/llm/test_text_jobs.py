@@ -12,7 +12,7 @@ import pytest
 
 from formlake.llm.decontamination import judge_contamination
 from formlake.llm.line_dedup import dedupe_lines
-from formlake.llm.near_duplicates import near_duplicates
+from formlake.llm.near_duplicates import near_duplicates, verified
 from formlake.llm.source_mixing import plan_mixture
 from formlake.llm.token_counts import WORDS, PieceCounter, count_tokens, load_pieces
 
@@ -188,3 +188,21 @@ def test_texts_around_one_passage_are_told_apart(spark):
     texts += [text + " end" for text in texts[:20]] + [" ".join(passage)] * 3
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, texts)).collect()}
     assert got == plain_groups(texts, 5, 80)
+
+
+def test_texts_that_share_many_passages_seldom_become_pairs(spark, monkeypatch):
+    """Selections from one stock of passages are half alike, each with each."""
+    rng = random.Random(3)
+    passages = [" ".join(words(20, seed)) for seed in range(20)]
+    texts = [" ".join(passages[i] for i in sorted(rng.sample(range(20), 14))) for _ in range(120)]
+    texts += [text + " end" for text in texts[:10]]
+    compared = []
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr("formlake.llm.near_duplicates.verified", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == plain_groups(texts, 5, 80)
+    assert sum(compared) < 3 * len(texts)
