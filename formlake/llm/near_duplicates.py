@@ -242,14 +242,15 @@ def candidate_pairs(listed: DataFrame, sets: DataFrame, percent: int) -> DataFra
     component). Only the first passage that two sets share is looked for, so on
     both sides enough of the listed shingles must follow it. Sets meet those of
     their own size or the next, and never others of the component that has most
-    holders of the passage, so a crowd of near copies does not meet itself.
+    holders of a common passage, so a crowd of near copies does not meet itself.
     """
     passage = ["holders", "passage"]
     rows = materialize(shared_passages(listed).join(sets, "key"))
-    most = rows.groupBy(*passage, "component").count().groupBy(passage).agg(F.max_by("component", F.struct("count", "component")).alias("crowd"))
+    most = rows.where(F.col("holders") > CROWD).groupBy(*passage, "component").count().groupBy(passage).agg(F.max_by("component", F.struct("count", "component")).alias("crowd"))
     # Steps of size are a little wider than similar sets can differ, against rounding.
     level = F.floor(F.log("n") / math.log(101 / percent))
-    rows = rows.join(most, passage).withColumn("crowded", F.col("component") == F.col("crowd")).withColumn("level", level).drop("crowd")
+    rows = rows.join(broadcast_if_small(materialize(most), BROADCAST_IDS), passage, "left").withColumn("level", level)
+    rows = rows.withColumn("crowded", F.coalesce(F.col("component") == F.col("crowd"), F.lit(False))).drop("crowd")
     meets = F.when(F.col("crowded"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
     small = rows.withColumn("crowded", F.explode(meets)).withColumnRenamed("key", "a")
     large = rows.withColumn("level", F.explode(F.array("level", F.col("level") - 1))).select(
